@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: event times are UTC, and a JSON object that
@@ -18,9 +20,20 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the jobs depend on and return the session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_code_with_tasks()
     return spark
 
 
+def ship_code_with_tasks() -> None:
+    """Send this package's Python functions to executors inside each task.
+
+    Functions given to ``mapInPandas`` and ``applyInPandasWithState`` are then
+    serialized by value, so executors need pandas and NumPy but not an
+    installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
