@@ -52,17 +52,19 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     marker = F.lit(_END_MARKER_JSON)
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(","), marker, F.lit("]")))
     staged = df.withColumn("_wrapped", wrapped)
-    first = F.expr("variant_get(_wrapped, '$[0]')")
-    single_object = (
-        F.expr("schema_of_variant(variant_get(_wrapped, '$[0]'))").startswith("OBJECT")
-        & (F.expr("try_variant_get(_wrapped, '$[1]', 'string')") == F.lit(_END_MARKER))
-        & F.expr("variant_get(_wrapped, '$[2]')").isNull()
-    )
-    staged = staged.withColumn("_obj", F.when(single_object, first)).drop("_wrapped")
+    # Fields are read straight from the wrapped payload by path; a payload that
+    # is not an object yields no fields at all.
     for field in TRANSACTION_FIELDS:
-        staged = staged.withColumn(f"_v_{field}", F.expr(f"variant_get(_obj, '$.{field}')"))
+        staged = staged.withColumn(f"_v_{field}", F.expr(f"variant_get(_wrapped, '$[0].{field}')"))
     for field in TRANSACTION_FIELDS:
         staged = staged.withColumn(f"_t_{field}", F.expr(f"schema_of_variant(_v_{field})"))
+    ends_cleanly = F.coalesce(
+        (F.expr("try_variant_get(_wrapped, '$[1]', 'string')") == F.lit(_END_MARKER))
+        & F.expr("variant_get(_wrapped, '$[2]')").isNull(),
+        F.lit(False),
+    )
+    # Only payloads missing a key need the (costlier) object test.
+    is_object = F.expr("schema_of_variant(variant_get(_wrapped, '$[0]'))").startswith("OBJECT")
 
     def text(field: str) -> Column:
         return F.when(
@@ -76,24 +78,25 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     for p in present[1:]:
         all_present = all_present & p
     reason = (
-        F.when(F.col("_obj").isNull(), F.lit("malformed"))
-        .when(~all_present, F.lit("missing_field"))
+        F.when(~ends_cleanly, F.lit("malformed"))
+        .when(~all_present, F.when(is_object, F.lit("missing_field")).otherwise(F.lit("malformed")))
         .when(F.col("_t_uid") != "STRING", F.lit("null_key"))
         .when(ts_number & ts_value.isNull(), F.lit("out_of_range"))
     )
-    decoded = staged.select(
-        *[c for c in df.columns],
+    fields = F.struct(
         text("uid").alias("uid"),
         text("item").alias("item"),
-        F.when(
-            _is_number(F.col("_t_price")), F.expr("variant_get(_v_price, '$', 'double')")
-        )
+        F.when(_is_number(F.col("_t_price")), F.expr("variant_get(_v_price, '$', 'double')"))
         .otherwise(F.lit(0.0))
         .alias("price"),
         text("transaction_id").alias("transaction_id"),
         F.when(ts_number, ts_value).otherwise(F.lit(0).cast("bigint")).alias("transaction_ts"),
         reason.alias("reason"),
     )
+    # Generating the decoded fields (one row per input row) fences them off:
+    # filters on ``reason`` stay above the generator instead of being pushed
+    # down and re-parsing the payload once per reference.
+    decoded = staged.select(*df.columns, F.inline(F.array(fields)))
     return decoded
 
 
