@@ -55,3 +55,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/spendstate/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to, set from ``shared_dir``.
+
+    Spark takes it from ``spark.checkpoint.dir`` at startup; a session given the
+    setting later gets it here. Never a machine-local temporary folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_dir(spark)}/dataframe-checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

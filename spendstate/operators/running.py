@@ -14,7 +14,9 @@ instead, so a heavy user's rows spread over consecutive partitions:
 4. one ordered pass per partition (Arrow batches through pandas) adds the offset
    to a local cumulative sum.
 
-The range exchange is shared by steps 2 and 4, so the rows are shuffled once.
+The range-partitioned rows are checkpointed to the shared checkpoint folder and
+read by steps 2 and 4, so both see the same partitions and the rows are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from spendstate.config import ensure_checkpoint_dir
+
 SEED_KIND = 0
 TRANSACTION_KIND = 1
 
@@ -79,10 +83,15 @@ def running_totals(
     rows = seed_side.unionByName(transactions.select(key, "kind", "amount", "units", *passthrough))
     n = partitions or _default_partitions(rows)
     sort_cols = [key, "kind", *order]
+    # The partitioned rows are checkpointed once: the per-partition sums and the
+    # final pass must see the very same partitions, and a second range exchange
+    # would sample its own boundaries.
+    ensure_checkpoint_dir(rows.sparkSession)
     ranged = (
         rows.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
 
     per_part = ranged.groupBy("_part", key).agg(

@@ -21,7 +21,8 @@ def publish_segments(df: DataFrame, topic_dir: str, segments: int) -> str:
 
     Rows keep their order: the table is cut into contiguous ranges of its read
     position, one file per range, so a reader taking one file per trigger sees
-    the messages in the order they were stored. Every row is published.
+    the messages in the order they were stored. Every row is published;
+    publishing again appends new segments after the existing ones.
     """
     pos = "_publish_pos"
     (
@@ -29,7 +30,7 @@ def publish_segments(df: DataFrame, topic_dir: str, segments: int) -> str:
         .repartitionByRange(segments, pos)
         .sortWithinPartitions(pos)
         .drop(pos)
-        .write.mode("errorifexists")
+        .write.mode("append")
         .parquet(topic_dir)
     )
     return topic_dir
