@@ -42,14 +42,21 @@ def seed_rows(seed: DataFrame, key: str = "uid") -> DataFrame:
         F.lit(SEED_KIND).alias("kind"),
         F.col("total").cast("double").alias("amount"),
         F.col("cnt").cast("bigint").alias("units"),
+        F.lit(0).cast("bigint").alias("priced"),
     )
 
 
 def transaction_rows(transactions: DataFrame, price: str = "price") -> DataFrame:
-    """Transactions as running-total input rows; every other column passes through."""
-    return transactions.withColumn("kind", F.lit(TRANSACTION_KIND)).withColumn(
-        "amount", F.col(price).cast("double")
-    ).withColumn("units", F.lit(1).cast("bigint"))
+    """Transactions as running-total input rows; every other column passes through.
+
+    A null price adds nothing to the total; ``priced`` counts the prices present.
+    """
+    return (
+        transactions.withColumn("kind", F.lit(TRANSACTION_KIND))
+        .withColumn("amount", F.coalesce(F.col(price).cast("double"), F.lit(0.0)))
+        .withColumn("units", F.lit(1).cast("bigint"))
+        .withColumn("priced", F.col(price).isNotNull().cast("bigint"))
+    )
 
 
 def _default_partitions(df: DataFrame) -> int:
@@ -73,14 +80,16 @@ def running_totals(
     from ``transaction_rows``. A user's transactions are taken in ``order``
     (ascending, nulls first). ``total`` = seed total + prices so far, unrounded;
     ``cnt`` = seed count + transactions so far; ``origin`` is ``seed`` or ``new``
-    on a user's first transaction (with or without a seed) and ``state`` after.
-    Seed-only users produce no rows.
+    on a user's first transaction (with or without a seed) and ``state`` after;
+    ``priced`` counts the user's transactions so far that had a price. Seed-only
+    users produce no rows.
     """
-    passthrough = [c for c in transactions.columns if c not in (key, "kind", "amount", "units")]
+    core = [key, "kind", "amount", "units", "priced"]
+    passthrough = [c for c in transactions.columns if c not in core]
     seed_side = seeds.select(
-        key, "kind", "amount", "units", *[F.lit(None).cast(transactions.schema[c].dataType).alias(c) for c in passthrough]
+        *core, *[F.lit(None).cast(transactions.schema[c].dataType).alias(c) for c in passthrough]
     )
-    rows = seed_side.unionByName(transactions.select(key, "kind", "amount", "units", *passthrough))
+    rows = seed_side.unionByName(transactions.select(*core, *passthrough))
     n = partitions or _default_partitions(rows)
     sort_cols = [key, "kind", *order]
     # The partitioned rows are checkpointed once: the per-partition sums and the
@@ -98,6 +107,7 @@ def running_totals(
         F.sum("amount").alias("p_amount"),
         F.sum("units").alias("p_units"),
         F.sum("kind").alias("p_events"),
+        F.sum("priced").alias("p_priced"),
         F.max(F.when(F.col("kind") == SEED_KIND, 1).otherwise(0)).alias("p_seeded"),
     )
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,6 +118,7 @@ def running_totals(
             F.sum("p_amount").over(earlier).alias("off_amount"),
             F.sum("p_units").over(earlier).alias("off_units"),
             F.sum("p_events").over(earlier).alias("off_events"),
+            F.sum("p_priced").over(earlier).alias("off_priced"),
             F.max("p_seeded").over(earlier).alias("off_seeded"),
         )
         .where(F.col("off_units").isNotNull())
@@ -125,6 +136,7 @@ def running_totals(
         StructField("total", DoubleType()),
         StructField("cnt", LongType()),
         StructField("origin", StringType()),
+        StructField("priced", LongType()),
     ]
     out_schema = StructType(out_fields)
     out_cols = [key, *passthrough]
@@ -154,6 +166,7 @@ def running_totals(
                     "units": pdf["units"].to_numpy(dtype=np.int64),
                     "events": (kind == TRANSACTION_KIND).astype(np.int64),
                     "seeded": (kind == SEED_KIND).astype(np.int64),
+                    "priced": pdf["priced"].to_numpy(dtype=np.int64),
                 }
             )
             g = frame.groupby("run", sort=False)
@@ -161,16 +174,19 @@ def running_totals(
             cum_units = g["units"].cumsum().to_numpy()
             cum_events = g["events"].cumsum().to_numpy()
             cum_seeded = g["seeded"].cummax().to_numpy()
+            cum_priced = g["priced"].cumsum().to_numpy()
             if carry is not None:
                 first = run == 0
                 cum_amount = cum_amount + np.where(first, carry[0], 0.0)
                 cum_units = cum_units + np.where(first, carry[1], 0)
                 cum_events = cum_events + np.where(first, carry[2], 0)
                 cum_seeded = np.maximum(cum_seeded, np.where(first, carry[3], 0))
+                cum_priced = cum_priced + np.where(first, carry[4], 0)
             off_amount = pdf["off_amount"].fillna(0.0).to_numpy(dtype=float)
             off_units = pdf["off_units"].fillna(0).to_numpy(dtype=np.int64)
             off_events = pdf["off_events"].fillna(0).to_numpy(dtype=np.int64)
             off_seeded = pdf["off_seeded"].fillna(0).to_numpy(dtype=np.int64)
+            off_priced = pdf["off_priced"].fillna(0).to_numpy(dtype=np.int64)
             total = off_amount + cum_amount
             cnt = off_units + cum_units
             events_so_far = off_events + cum_events
@@ -178,12 +194,13 @@ def running_totals(
             origin = np.where(events_so_far == 1, np.where(seeded > 0, "seed", "new"), "state")
             last = len(pdf) - 1
             carry_key, carry_null = keys.iloc[last], bool(isnull[last])
-            carry = (cum_amount[last], cum_units[last], cum_events[last], cum_seeded[last])
+            carry = (cum_amount[last], cum_units[last], cum_events[last], cum_seeded[last], cum_priced[last])
             keep = kind == TRANSACTION_KIND
             out = pdf.loc[keep, out_cols].copy()
             out["total"] = total[keep]
             out["cnt"] = cnt[keep]
             out["origin"] = origin[keep]
+            out["priced"] = (off_priced + cum_priced)[keep]
             yield out.reset_index(drop=True)
 
     return joined.mapInPandas(scan, out_schema)

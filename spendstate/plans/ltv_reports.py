@@ -146,7 +146,9 @@ def events_running_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
         running.transaction_rows(live.select("uid", "price", "transaction_id", "event_time")),
         ["event_time", "transaction_id"],
     )
-    return result.select("uid", "transaction_id", F.round("total", 2).alias("total"), "cnt")
+    # As in SQL, the sum of a user's live prices is null until one is present.
+    total = F.when(F.col("priced") > 0, F.round("total", 2))
+    return result.select("uid", "transaction_id", total.alias("total"), "cnt")
 
 
 def reseed_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
