@@ -10,9 +10,25 @@ from spendstate.functions.messages import with_decoded
 TRANSACTION_COLUMNS = ["uid", "item", "price", "transaction_id", "transaction_ts"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over every core when its scan yields fewer tasks.
+
+    Decoding costs CPU per row; a table stored as a few large row groups would
+    otherwise be decoded by a few tasks while the rest of the cluster idles. An
+    input that already has enough partitions is left alone, so large inputs are
+    never reshuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every delivery with its decoded fields and ``reason`` (null if accepted)."""
-    return with_decoded(messages)
+    return with_decoded(spread(messages))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -28,8 +44,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def distinct_accepted(decoded: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per accepted message id: redeliveries of a message count once.
 
-    Copies of a message id are identical, so any copy is kept. Only ``columns``
-    (default: id, publish time and the transaction) travel through the shuffle.
+    Deliveries sharing a message id are copies, so their decoded columns are
+    equal and a plain ``distinct`` keeps exactly one row per id. That plans as a
+    hash aggregate combining copies map-side, where deduplicating on the id
+    alone would sort every row. Only ``columns`` (default: id, publish time and
+    the transaction) travel through the shuffle; they must include the id.
     """
     cols = columns or ["message_id", "publish_time", *TRANSACTION_COLUMNS]
-    return accepted(decoded).select(*cols).dropDuplicates(["message_id"])
+    return accepted(decoded).select(*cols).distinct()

@@ -24,8 +24,10 @@ from spendstate.operators.seeds import seed_projection
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, archive_rows
 from spendstate.streaming.jobs import StreamPaths
 
-# Segments the topic table is published in: one micro-batch each.
-TOPIC_SEGMENTS = 4
+# Segments the topic table is published in: one micro-batch each. The keyed
+# state function costs a fixed amount per user and micro-batch, so a few large
+# micro-batches drain a backlog fastest.
+TOPIC_SEGMENTS = 2
 
 
 def _deploy(spark: SparkSession, tables_dir: str, job: str) -> tuple[Tables, StreamPaths, str]:

@@ -27,9 +27,20 @@ from spendstate.streaming import state as sm
 from spendstate.streaming.jobs import StreamPaths
 
 
-def _rejects_alongside(spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None):
-    decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
-    return jobs.run_to_end(lambda: jobs.start_rejects(decoded, paths))
+def _with_rejects(spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None, start_main) -> None:
+    """Run the stateless quarantine query next to the main query, both to the end."""
+
+    def start_rejects():
+        return jobs.start_rejects(jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths)
+
+    rejects = start_rejects()
+    try:
+        jobs.run_to_end(start_main)
+    finally:
+        try:
+            rejects.awaitTermination()
+        except Exception:
+            jobs.run_to_end(start_rejects)
 
 
 def run_snapshot_job(
@@ -62,8 +73,7 @@ def run_snapshot_job(
     if stop_after_batches is not None:
         jobs.stop_after(start(), stop_after_batches)
         return
-    _rejects_alongside(spark, topic_dir, paths, files_per_trigger)
-    jobs.run_to_end(start)
+    _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
 
 
 def bootstrap_lookup(spark: SparkSession, history: DataFrame, lookup: DataFrame, store: LookupStore) -> int:
@@ -105,8 +115,7 @@ def run_lookup_job(
         txns = jobs.accepted_once(decoded, redelivery_horizon).join(seeds, "uid", "left")
         return jobs.start_state_query(sm.message_events(txns, with_seed=True), paths)
 
-    _rejects_alongside(spark, topic_dir, paths, files_per_trigger)
-    jobs.run_to_end(start)
+    _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
 
 
 def _write_changed_users(root: str):
@@ -157,8 +166,9 @@ def run_current_totals(
         )
 
     if quarantine:
-        _rejects_alongside(spark, topic_dir, paths, files_per_trigger)
-    jobs.run_to_end(start)
+        _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
+    else:
+        jobs.run_to_end(start)
 
 
 def read_current_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
