@@ -108,3 +108,30 @@ def test_state_changelog_has_one_row_per_message_after_restart(spark, data_dir):
     assert rows.count() == runs.count()
     laws = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("k"), F.min("cnt").alias("lo"), F.max("cnt").alias("hi"))
     assert laws.where(F.col("hi") - F.col("lo") + 1 != F.col("k")).count() == 0
+
+
+def test_live_refresh_sees_changes_until_first_message(spark, scratch):
+    paths = StreamPaths(scratch)
+    topic, changes_dir = f"{scratch}/topic", f"{scratch}/changes"
+    change_schema = "uid string, total double, cnt bigint, exported_at timestamp, batch_id bigint"
+    hour = dt.timedelta(hours=1)
+    # Made-up lookup changes and messages, one change file and one topic segment per micro-batch.
+    first_changes = [("a", 1.0, 1, None, -1), ("c", 2.0, 2, T0 - hour, 1), ("c", 3.0, 3, T0 - hour, 1)]
+    later_changes = [("c", 100.0, 100, T0 + 2 * hour, 2), ("d", 7.0, 7, T0 + 2 * hour, 2)]
+    spark.createDataFrame(first_changes, change_schema).coalesce(1).write.mode("append").parquet(changes_dir)
+    spark.createDataFrame(later_changes, change_schema).coalesce(1).write.mode("append").parquet(changes_dir)
+
+    def message(mid, uid, price, at):
+        value = json.dumps({"uid": uid, "item": "i", "price": price, "transaction_id": mid, "transaction_ts": 0})
+        return (mid, T0 + at, "sub", {}, value)
+
+    publish_segments(spark.createDataFrame([message("m1", "c", 1.0, 0 * hour), message("m2", "a", 1.0, 0 * hour)], MESSAGES), topic, 1)
+    publish_segments(spark.createDataFrame([message("m3", "c", 1.0, 3 * hour), message("m4", "d", 1.0, hour)], MESSAGES), topic, 1)
+    ltv.run_live_refresh(spark, changes_dir, topic, paths)
+    got = {r.message_id: (r.total, r.cnt, r.origin) for r in jobs.read_changelog(spark, paths).collect()}
+    assert got == {
+        "m1": (4.0, 4, "seed"),     # the later of two equal-time changes wins (larger count)
+        "m2": (2.0, 2, "seed"),     # seeded from the table's base row
+        "m3": (5.0, 5, "state"),    # a change after the user's first message is ignored
+        "m4": (1.0, 1, "new"),      # the change for d lands after d's first message
+    }
