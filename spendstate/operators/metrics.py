@@ -44,14 +44,16 @@ def hourly_volume(decoded: DataFrame) -> DataFrame:
     publish time, so their hour), which leaves a single distinct count -- users
     -- for the hourly aggregate instead of several expanded ones.
     """
+    ok = F.col("reason").isNull()
+    # Copies of a message id decode alike, so grouping on the decoded values as
+    # well still gives one group per id -- and keeps it a hash aggregate.
     per_message = decoded.groupBy(
-        F.date_trunc("hour", "publish_time").alias("hour"), "message_id"
-    ).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(F.col("reason").isNull().cast("int")).alias("ok"),
-        F.max(F.when(F.col("reason").isNull(), F.col("uid"))).alias("uid"),
-        F.max(F.when(F.col("reason").isNull(), F.col("price"))).alias("price"),
-    )
+        F.date_trunc("hour", "publish_time").alias("hour"),
+        "message_id",
+        ok.cast("int").alias("ok"),
+        F.when(ok, F.col("uid")).alias("uid"),
+        F.when(ok, F.col("price")).alias("price"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
     return per_message.groupBy("hour").agg(
         F.sum("copies").cast("bigint").alias("deliveries"),
         F.count(F.lit(1)).alias("messages"),

@@ -218,3 +218,18 @@ def test_lookup_key_check_finds_case_and_length(spark, data_dir):
     for r in rows:
         assert r.folded == r.folded.lower()
         assert (r.reason == "case" and r.variants > 1) or (r.reason == "length" and r.variants == 1)
+
+
+def test_synthetic_transactions_decode_and_repeat(spark, data_dir):
+    tables_dir = f"{data_dir}/odd"
+    first = topic_reports.synthetic_transactions(spark, tables_dir)
+    rows = first.collect()
+    history = Tables(spark, tables_dir).history()
+    assert len(rows) == history.where(F.col("uid").isNotNull()).count()
+    assert len({r.message_id for r in rows}) == len(rows)
+    for r in rows:
+        reason, fields = reference_decoder.decode(r.value)
+        assert reason is None
+        assert 1.0 <= fields[2] <= 20.0
+    again = topic_reports.synthetic_transactions(spark, tables_dir).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
