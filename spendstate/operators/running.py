@@ -59,14 +59,6 @@ def transaction_rows(transactions: DataFrame, price: str = "price") -> DataFrame
     )
 
 
-def _default_partitions(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return 200
-
-
 def running_totals(
     seeds: DataFrame,
     transactions: DataFrame,
@@ -90,14 +82,16 @@ def running_totals(
         *core, *[F.lit(None).cast(transactions.schema[c].dataType).alias(c) for c in passthrough]
     )
     rows = seed_side.unionByName(transactions.select(*core, *passthrough))
-    n = partitions or _default_partitions(rows)
     sort_cols = [key, "kind", *order]
     # The partitioned rows are checkpointed once: the per-partition sums and the
     # final pass must see the very same partitions, and a second range exchange
     # would sample its own boundaries.
     ensure_checkpoint_dir(rows.sparkSession)
+    # Without an explicit count, adaptive execution sizes the range partitions;
+    # merged partitions stay contiguous ranges, so the scheme is unchanged.
+    by_range = rows.repartitionByRange(partitions, *sort_cols) if partitions else rows.repartitionByRange(*sort_cols)
     ranged = (
-        rows.repartitionByRange(n, *sort_cols)
+        by_range
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)

@@ -137,14 +137,15 @@ def republish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def start():
         decoded = jobs.decoded_stream(spark, topic)
-        return (
-            jobs.accepted_once(decoded)
-            .select(encode_transaction().alias("value"))
-            .writeStream.format("parquet")
-            .option("checkpointLocation", paths.checkpoint("republish"))
-            .trigger(availableNow=True)
-            .start(out)
-        )
+        with jobs.state_partitions(spark):
+            return (
+                jobs.accepted_once(decoded)
+                .select(encode_transaction().alias("value"))
+                .writeStream.format("parquet")
+                .option("checkpointLocation", paths.checkpoint("republish"))
+                .trigger(availableNow=True)
+                .start(out)
+            )
 
     jobs.run_to_end(start)
     return spark.read.parquet(out)
@@ -157,14 +158,15 @@ def history_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def start():
         decoded = jobs.decoded_stream(spark, topic)
-        return (
-            archive_rows(decoded, with_date=True)
-            .writeStream.format("parquet")
-            .partitionBy("publish_date")
-            .option("checkpointLocation", paths.checkpoint("archive"))
-            .trigger(availableNow=True)
-            .start(out)
-        )
+        with jobs.state_partitions(spark):
+            return (
+                archive_rows(decoded, with_date=True)
+                .writeStream.format("parquet")
+                .partitionBy("publish_date")
+                .option("checkpointLocation", paths.checkpoint("archive"))
+                .trigger(availableNow=True)
+                .start(out)
+            )
 
     jobs.run_to_end(start)
     return spark.read.parquet(out).select(*ARCHIVE_COLUMNS)

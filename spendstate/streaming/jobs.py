@@ -9,7 +9,8 @@ file sink, whose own commit log makes them exactly-once.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -53,6 +54,27 @@ class StreamPaths:
         return f"{self.root}/current_totals"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start stateful queries with ``partitions`` state partitions.
+
+    A streaming query fixes its shuffle partition count -- the number of state
+    store partitions -- when it first starts, and keeps it in its checkpoint.
+    The default is the cluster's parallelism rather than the batch setting,
+    which adaptive execution would shrink for batch jobs but not for streams.
+    The session setting is changed only while the query starts (the query takes
+    its own copy of the session) and restored afterwards.
+    """
+    count = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield count
+    finally:
+        spark.conf.set(key, previous)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a batch write to ``path`` finished (its success marker exists)."""
     try:
@@ -129,14 +151,15 @@ def write_state_batch(paths: StreamPaths, republish: bool = True) -> Callable[[D
 
 def start_state_query(events: DataFrame, paths: StreamPaths, name: str = "totals", republish: bool = True) -> StreamingQuery:
     """Run the state machine and write its outputs per micro-batch."""
-    return (
-        sm.running_state(events)
-        .writeStream.foreachBatch(write_state_batch(paths, republish))
-        .option("checkpointLocation", paths.checkpoint(name))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(events.sparkSession):
+        return (
+            sm.running_state(events)
+            .writeStream.foreachBatch(write_state_batch(paths, republish))
+            .option("checkpointLocation", paths.checkpoint(name))
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3) -> StreamingQuery:

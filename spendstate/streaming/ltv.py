@@ -157,13 +157,14 @@ def run_current_totals(
         totals = txns.groupBy("uid").agg(
             F.sum("amount").alias("total"), F.sum("units").alias("cnt"), F.sum("msgs").alias("msgs")
         )
-        return (
-            totals.writeStream.outputMode("update")
-            .foreachBatch(_write_changed_users(paths.current))
-            .option("checkpointLocation", paths.checkpoint("current_totals"))
-            .trigger(availableNow=True)
-            .start()
-        )
+        with jobs.state_partitions(spark):
+            return (
+                totals.writeStream.outputMode("update")
+                .foreachBatch(_write_changed_users(paths.current))
+                .option("checkpointLocation", paths.checkpoint("current_totals"))
+                .trigger(availableNow=True)
+                .start()
+            )
 
     if quarantine:
         _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
