@@ -85,9 +85,10 @@ def bootstrap_lookup(spark: SparkSession, history: DataFrame, lookup: DataFrame,
     version = 1
     if not jobs.committed(spark, store.path(version)):
         upserted = lookup_ops.upsert(lookup, seed_ops.seed_projection(history))
-        upserted.write.mode("overwrite").parquet(store.path(version))
-    store._latest = version
-    return version
+        upserted.select("uid", "total", F.col("cnt").cast("bigint").alias("cnt")).write.mode(
+            "overwrite"
+        ).parquet(store.path(version))
+    return store.adopt(version)
 
 
 def run_lookup_job(

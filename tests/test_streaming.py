@@ -135,3 +135,27 @@ def test_live_refresh_sees_changes_until_first_message(spark, scratch):
         "m3": (5.0, 5, "state"),    # a change after the user's first message is ignored
         "m4": (1.0, 1, "new"),      # the change for d lands after d's first message
     }
+
+
+def test_failed_lookup_fails_the_batch_and_is_replayed(spark, scratch):
+    import os
+
+    paths = StreamPaths(f"{scratch}/job")
+    topic = f"{scratch}/topic"
+    publish_segments(_messages(spark, BATCH_1 + BATCH_2), topic, 2)
+    table = spark.createDataFrame([("a", 30.0, 2), ("n", 0.0, 1)], "uid string, total double, cnt bigint")
+    table.write.parquet(f"{scratch}/lookup")
+    marker = f"{scratch}/lookup-failed-once"
+
+    def unavailable_once(batches):
+        # A made-up outage: the first read of the lookup table fails.
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise OSError("lookup table unavailable")
+        yield from batches
+
+    flaky = spark.read.parquet(f"{scratch}/lookup").mapInPandas(unavailable_once, table.schema)
+    ltv.run_lookup_job(spark, flaky, topic, paths)
+    assert os.path.exists(marker)
+    final = {r.uid: (round(r.total, 6), r.cnt) for r in jobs.final_states(jobs.read_changelog(spark, paths)).collect()}
+    assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
