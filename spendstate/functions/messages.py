@@ -43,11 +43,13 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin(_NUMBER_TYPES) | type_name.startswith("DECIMAL")
 
 
-def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
+def with_decoded(df: DataFrame, value_col: str = "value", field_types: bool = False) -> DataFrame:
     """Add the five decoded transaction fields and ``reason`` to ``df``.
 
     ``transaction_ts`` is epoch milliseconds (bigint). The parsed payload is
-    dropped again, so only the added columns travel further.
+    dropped again, so only the added columns travel further. With
+    ``field_types`` the JSON type name of each field is kept as
+    ``type_<field>`` (null when absent, ``VOID`` for a JSON null).
     """
     marker = F.lit(_END_MARKER_JSON)
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(","), marker, F.lit("]")))
@@ -92,6 +94,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
         text("transaction_id").alias("transaction_id"),
         F.when(ts_number, ts_value).otherwise(F.lit(0).cast("bigint")).alias("transaction_ts"),
         reason.alias("reason"),
+        *([F.col(f"_t_{f}").alias(f"type_{f}") for f in TRANSACTION_FIELDS] if field_types else []),
     )
     # Generating the decoded fields (one row per input row) fences them off:
     # filters on ``reason`` stay above the generator instead of being pushed
@@ -100,20 +103,6 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     return decoded
 
 
-def with_field_types(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``type_<field>``: the JSON type name of each transaction field.
-
-    Null when the payload is not an object or the key is absent; ``VOID`` for a
-    JSON null. Used to audit payloads against the topic schema.
-    """
-    parsed = df.withColumn("_obj", F.try_parse_json(F.col(value_col)))
-    for field in TRANSACTION_FIELDS:
-        parsed = parsed.withColumn(
-            f"type_{field}", F.expr(f"schema_of_variant(variant_get(_obj, '$.{field}'))")
-        )
-    return parsed.drop("_obj")
-
-
 def encode_transaction(
     uid: str = "uid",
     item: str = "item",

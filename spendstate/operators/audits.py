@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstate.functions.messages import with_decoded, with_field_types
+from spendstate.functions.messages import with_decoded
 from spendstate.functions.times import timestamp_to_millis
 from spendstate.schemas import TRANSACTION_FIELDS
 
@@ -27,15 +27,16 @@ def _matches(type_col: str, allowed: list[str]):
     return F.coalesce(ok, F.lit(False))
 
 
-def topic_contract(accepted_values: DataFrame) -> DataFrame:
+def topic_contract(typed: DataFrame) -> DataFrame:
     """Violations of the topic schema per field over accepted payloads.
 
-    A field violates when its value is null or not of the schema type: strings
-    for ``uid``, ``item`` and ``transaction_id``, a number for ``price``, an
-    integer for ``transaction_ts``. One row per field in declared order; one
-    aggregate pass with a counter per field.
+    ``typed`` holds accepted deliveries decoded with their field types
+    (``with_decoded(..., field_types=True)``). A field violates when its value
+    is null or not of the schema type: strings for ``uid``, ``item`` and
+    ``transaction_id``, a number for ``price``, an integer for
+    ``transaction_ts``. One row per field in declared order; one aggregate pass
+    with a counter per field.
     """
-    typed = with_field_types(accepted_values.select("value"))
     counts = typed.agg(
         *[F.count_if(~_matches(f"type_{f}", SCHEMA_TYPES[f])).alias(f) for f in TRANSACTION_FIELDS]
     )
