@@ -130,31 +130,60 @@ def start_rejects(decoded: DataFrame, paths: StreamPaths, name: str = "rejects")
     )
 
 
-def write_state_batch(paths: StreamPaths, republish: bool = True) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer of the changelog and republished messages."""
+def write_changelog(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of the state changelog, idempotent per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.select("message_id", "uid", "transaction_id", "total", "cnt", "origin").write.mode(
-                "overwrite"
-            ).parquet(f"{paths.changelog}/batch_id={batch_id}")
-            if republish:
-                batch.select(encode_transaction().alias("value")).write.mode("overwrite").parquet(
-                    f"{paths.republished}/batch_id={batch_id}"
-                )
-        finally:
-            batch.unpersist()
+        batch.select("message_id", "uid", "transaction_id", "total", "cnt", "origin").write.mode(
+            "overwrite"
+        ).parquet(f"{paths.changelog}/batch_id={batch_id}")
 
     return write
 
 
-def start_state_query(events: DataFrame, paths: StreamPaths, name: str = "totals", republish: bool = True) -> StreamingQuery:
-    """Run the state machine and write its outputs per micro-batch."""
+def start_state_query(events: DataFrame, paths: StreamPaths, name: str = "totals") -> StreamingQuery:
+    """Run the state machine and append its changelog per micro-batch."""
     with state_partitions(events.sparkSession):
         return (
             sm.running_state(events)
-            .writeStream.foreachBatch(write_state_batch(paths, republish))
+            .writeStream.foreachBatch(write_changelog(paths))
+            .option("checkpointLocation", paths.checkpoint(name))
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+
+
+def start_quarantine_and_republish(
+    decoded: DataFrame, paths: StreamPaths, redelivery_horizon: str | None = None, name: str = "companion"
+) -> StreamingQuery:
+    """Companion query: rejected payloads and republished transactions.
+
+    Rejects keep every failed delivery with its reason; each accepted message
+    id is republished once as compact JSON, without its state. Both are written
+    per micro-batch into folders keyed by batch id, so a replay overwrites.
+    """
+    republish = accepted_once(decoded, redelivery_horizon).select(
+        F.lit(True).alias("accepted"), "message_id", encode_transaction().alias("value"), F.lit(None).cast("string").alias("reason")
+    )
+    rejects = msg_ops.rejected(decoded).select(F.lit(False).alias("accepted"), "message_id", "value", "reason")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.where(~F.col("accepted")).select("message_id", "value", "reason").write.mode("overwrite").parquet(
+                f"{paths.rejects}/batch_id={batch_id}"
+            )
+            batch.where(F.col("accepted")).select("value").write.mode("overwrite").parquet(
+                f"{paths.republished}/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    with state_partitions(decoded.sparkSession):
+        return (
+            republish.unionByName(rejects)
+            .writeStream.foreachBatch(write)
             .option("checkpointLocation", paths.checkpoint(name))
             .outputMode("append")
             .trigger(availableNow=True)

@@ -27,20 +27,31 @@ from spendstate.streaming import state as sm
 from spendstate.streaming.jobs import StreamPaths
 
 
-def _with_rejects(spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None, start_main) -> None:
-    """Run the stateless quarantine query next to the main query, both to the end."""
+def _with_companion(
+    spark: SparkSession,
+    topic_dir: str,
+    paths: StreamPaths,
+    files_per_trigger: int | None,
+    start_main,
+    republish: bool = True,
+    redelivery_horizon: str | None = None,
+) -> None:
+    """Run the quarantine (and republish) query next to the main query, both to the end."""
 
-    def start_rejects():
-        return jobs.start_rejects(jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths)
+    def start_companion():
+        decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
+        if republish:
+            return jobs.start_quarantine_and_republish(decoded, paths, redelivery_horizon)
+        return jobs.start_rejects(decoded, paths)
 
-    rejects = start_rejects()
+    companion = start_companion()
     try:
         jobs.run_to_end(start_main)
     finally:
         try:
-            rejects.awaitTermination()
+            companion.awaitTermination()
         except Exception:
-            jobs.run_to_end(start_rejects)
+            jobs.run_to_end(start_companion)
 
 
 def run_snapshot_job(
@@ -54,8 +65,8 @@ def run_snapshot_job(
 ) -> None:
     """Seed once from ``history``, then keep per-user totals over the topic.
 
-    Writes the state changelog and the republished transactions per micro-batch
-    and quarantines undecodable messages. The seed is computed and pinned only
+    Writes the state changelog per micro-batch; a companion query quarantines
+    undecodable messages and republishes each accepted transaction. The seed is computed and pinned only
     when ``paths`` holds no committed seed, so a restart (even after the archive
     grew) reuses the first launch's seed. With ``stop_after_batches`` the run
     stops early, leaving the rest to the next run from the checkpoint.
@@ -73,7 +84,7 @@ def run_snapshot_job(
     if stop_after_batches is not None:
         jobs.stop_after(start(), stop_after_batches)
         return
-    _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
+    _with_companion(spark, topic_dir, paths, files_per_trigger, start, redelivery_horizon=redelivery_horizon)
 
 
 def bootstrap_lookup(spark: SparkSession, history: DataFrame, lookup: DataFrame, store: LookupStore) -> int:
@@ -116,7 +127,7 @@ def run_lookup_job(
         txns = jobs.accepted_once(decoded, redelivery_horizon).join(seeds, "uid", "left")
         return jobs.start_state_query(sm.message_events(txns, with_seed=True), paths)
 
-    _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
+    _with_companion(spark, topic_dir, paths, files_per_trigger, start, redelivery_horizon=redelivery_horizon)
 
 
 def _write_changed_users(root: str):
@@ -168,7 +179,7 @@ def run_current_totals(
             )
 
     if quarantine:
-        _with_rejects(spark, topic_dir, paths, files_per_trigger, start)
+        _with_companion(spark, topic_dir, paths, files_per_trigger, start, redelivery_horizon=redelivery_horizon)
     else:
         jobs.run_to_end(start)
 
@@ -218,6 +229,6 @@ def run_live_refresh(
         events = sm.seed_events(changes, event_time="exported_at", seq="batch_id").unionByName(
             sm.message_events(jobs.accepted_once(decoded, redelivery_horizon))
         )
-        return jobs.start_state_query(events, paths, republish=False)
+        return jobs.start_state_query(events, paths)
 
     jobs.run_to_end(start)
