@@ -53,9 +53,10 @@ def archive_consistency(history: DataFrame) -> DataFrame:
 
     Over rows with a payload: ``undecodable`` when the payload is not one JSON
     object holding the five fields; otherwise the names of differing fields, in
-    declared order, comma-joined. Text fields compare as text, ``price``
-    numerically, ``transaction_ts`` as epoch milliseconds; JSON null equals a
-    null column.
+    declared order, comma-joined. ``uid``, ``item`` and ``transaction_id``
+    compare as text; ``price`` and ``transaction_ts`` (epoch milliseconds)
+    compare as numbers, so a JSON value that is not a number differs; a JSON
+    null equals a null column.
     """
     rows = history.where(F.col("data").isNotNull()).select(
         "message_id",
@@ -66,28 +67,31 @@ def archive_consistency(history: DataFrame) -> DataFrame:
         timestamp_to_millis(F.col("transaction_ts")).alias("col_ts"),
         F.col("data").alias("value"),
     )
-    decoded = with_decoded(rows)
-    staged = decoded.withColumn("_obj", F.try_parse_json("value"))
+    decoded = with_decoded(rows, field_types=True).withColumn("_obj", F.try_parse_json("value"))
 
-    def json_text(field: str):
+    def as_text(field: str):
         return F.expr(f"try_variant_get(_obj, '$.{field}', 'string')")
 
-    def json_number(field: str, kind: str):
-        return F.expr(f"try_variant_get(_obj, '$.{field}', '{kind}')")
+    def as_number(field: str, decoded_col: str):
+        kind = F.col(f"type_{field}")
+        number = _matches(f"type_{field}", SCHEMA_TYPES["price"])
+        return F.when(number, F.col(decoded_col)), number | (kind == "VOID")
 
+    price, price_comparable = as_number("price", "price")
+    ts, ts_comparable = as_number("transaction_ts", "transaction_ts")
     undecodable = F.col("reason").isin("malformed", "missing_field")
     diffs = [
-        F.when(~json_text("uid").eqNullSafe(F.col("col_uid")), F.lit("uid")),
-        F.when(~json_text("item").eqNullSafe(F.col("col_item")), F.lit("item")),
-        F.when(~json_number("price", "double").eqNullSafe(F.col("col_price")), F.lit("price")),
+        F.when(~as_text("uid").eqNullSafe(F.col("col_uid")), F.lit("uid")),
+        F.when(~as_text("item").eqNullSafe(F.col("col_item")), F.lit("item")),
+        F.when(~price_comparable | ~price.eqNullSafe(F.col("col_price")), F.lit("price")),
         F.when(
-            ~json_text("transaction_id").eqNullSafe(F.col("col_transaction_id")), F.lit("transaction_id")
+            ~as_text("transaction_id").eqNullSafe(F.col("col_transaction_id")), F.lit("transaction_id")
         ),
-        F.when(~json_number("transaction_ts", "bigint").eqNullSafe(F.col("col_ts")), F.lit("transaction_ts")),
+        F.when(~ts_comparable | ~ts.eqNullSafe(F.col("col_ts")), F.lit("transaction_ts")),
     ]
     mismatch = F.when(undecodable, F.lit("undecodable")).otherwise(F.concat_ws(",", *diffs))
     return (
-        staged.select("message_id", F.col("col_transaction_id").alias("transaction_id"), mismatch.alias("mismatch"))
+        decoded.select("message_id", F.col("col_transaction_id").alias("transaction_id"), mismatch.alias("mismatch"))
         .where(F.col("mismatch") != "")
     )
 

@@ -95,23 +95,28 @@ def test_archive_consistency_brute_force(spark, data_dir, folder):
             want.append((r.message_id, r.transaction_id, "undecodable"))
             continue
         col_ts = None if r.transaction_ts is None else int(r.transaction_ts.timestamp() * 1000)
-        ts = obj["transaction_ts"]
-        js_ts = int(ts) if isinstance(ts, (int, Decimal)) and not isinstance(ts, bool) and abs(ts) < 2**63 else None
-        price = obj["price"]
-        js_price = float(price) if isinstance(price, (int, Decimal)) and not isinstance(price, bool) else None
-        if isinstance(price, str):
-            try:
-                js_price = float(price)
-            except ValueError:
-                js_price = None
+
+        def number(v):
+            # (comparable, value): numbers by value, JSON null as null, anything else differs.
+            if v is None:
+                return True, None
+            if isinstance(v, (int, Decimal)) and not isinstance(v, bool):
+                return True, v
+            return False, None
+
+        ts_ok, js_ts = number(obj["transaction_ts"])
+        if js_ts is not None:
+            js_ts = int(js_ts) if abs(js_ts) < 2**63 else None
+        price_ok, js_price = number(obj["price"])
+        js_price = None if js_price is None else float(js_price)
         diffs = [
             name
             for name, a, b in [
                 ("uid", _text(obj["uid"]), r.uid),
                 ("item", _text(obj["item"]), r.item),
-                ("price", js_price, r.price),
+                ("price", js_price if price_ok else object(), r.price),
                 ("transaction_id", _text(obj["transaction_id"]), r.transaction_id),
-                ("transaction_ts", js_ts, col_ts),
+                ("transaction_ts", js_ts if ts_ok else object(), col_ts),
             ]
             if a != b
         ]
