@@ -13,6 +13,10 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Where the decoded payloads come from: the topic, unless a job's file starts
+# with ``-- payloads: archive``.
+PAYLOAD_SOURCES = {"topic": "topic_payloads", "archive": "archive_payloads"}
+
 # Shared definitions, in dependency order.
 SHARED = [
     "decoded_messages",
@@ -32,10 +36,13 @@ def _read(name: str) -> str:
 def reference_sql(job: str) -> str:
     """The complete statement for ``job``."""
     body = _read(job)
+    source = "archive" if body.startswith("-- payloads: archive") else "topic"
     lines = [line for line in body.splitlines() if not line.startswith("--")]
-    return "WITH " + ",\n".join(_read(name) for name in SHARED) + "\n" + "\n".join(lines)
+    shared = [PAYLOAD_SOURCES[source], *SHARED]
+    return "WITH " + ",\n".join(_read(name) for name in shared) + "\n" + "\n".join(lines)
 
 
 def jobs_with_reference_sql() -> list[str]:
     """Names of the jobs that have a reference statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED)
+    helpers = set(SHARED) | set(PAYLOAD_SOURCES.values())
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)

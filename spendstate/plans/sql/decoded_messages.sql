@@ -1,10 +1,10 @@
--- Every txn_messages delivery with its decoded transaction and reject reason.
+-- Every payload with its decoded transaction and reject reason.
 -- A repeated key keeps its last value; a payload must be exactly one JSON object.
 decoded_messages AS (
   WITH raw AS (
-    SELECT row_number() OVER () AS rid, message_id, publish_time, subscription_name, attributes, value,
+    SELECT row_number() OVER () AS rid, *,
       json_type(CASE WHEN coalesce(json_valid(value), false) THEN value ELSE 'null' END) = 'OBJECT' AS is_object
-    FROM txn_messages
+    FROM payloads
   ),
   objects AS (
     SELECT rid, CASE WHEN is_object THEN value ELSE '{}' END AS value FROM raw WHERE is_object
@@ -32,6 +32,8 @@ decoded_messages AS (
   ),
   typed AS (
     SELECT rid, present, uid_t, item_t, price_t, tid_t, ts_t,
+      json_extract_string(uid_v, '$') AS uid_text, json_extract_string(item_v, '$') AS item_text,
+      json_extract_string(tid_v, '$') AS tid_text,
       CASE WHEN uid_t = 'VARCHAR' THEN json_extract_string(uid_v, '$') END AS uid,
       CASE WHEN item_t = 'VARCHAR' THEN json_extract_string(item_v, '$') END AS item,
       CASE WHEN price_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(CAST(price_v AS VARCHAR) AS DOUBLE) ELSE 0.0 END AS price,
@@ -42,9 +44,9 @@ decoded_messages AS (
            ELSE 0 END AS transaction_ts
     FROM wide
   )
-  SELECT r.message_id, r.publish_time, r.subscription_name, r.attributes, r.value,
+  SELECT r.* EXCLUDE (rid, is_object),
     t.uid, t.item, t.price, t.transaction_id, t.transaction_ts,
-    t.uid_t, t.item_t, t.price_t, t.tid_t, t.ts_t,
+    t.uid_t, t.item_t, t.price_t, t.tid_t, t.ts_t, t.uid_text, t.item_text, t.tid_text,
     CASE WHEN NOT r.is_object THEN 'malformed'
          WHEN coalesce(t.present, 0) < 5 THEN 'missing_field'
          WHEN t.uid_t <> 'VARCHAR' THEN 'null_key'
