@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -39,11 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, pinned seeds and written tables live below it, so they
     survive the loss of any executor. The setting belongs to whoever runs the
-    cluster; it is read here and never invented.
+    cluster; it is read here and never invented for a cluster. Only a local
+    session without it gets a scratch folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no executors to lose; a scratch folder
+        # stands in for the shared one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spendstate-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (for example "
