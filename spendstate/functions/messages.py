@@ -98,7 +98,7 @@ def with_decoded(df: DataFrame, value_col: str = "value", field_types: bool = Fa
     )
     # Generating the decoded fields (one row per input row) fences them off:
     # filters on ``reason`` stay above the generator instead of being pushed
-    # down and re-parsing the payload once per reference.
+    # down and re-parsing the payload once per use.
     decoded = staged.select(*df.columns, F.inline(F.array(fields)))
     return decoded
 

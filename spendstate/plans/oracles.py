@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns.
 
 Each job with an exactly stated result has a ``sql/<job>.sql`` file beside the
 plans. It is composed with the shared definitions -- the decoded topic, the
@@ -33,7 +33,7 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """The complete statement for ``job``."""
     body = _read(job)
     source = "archive" if body.startswith("-- payloads: archive") else "topic"
@@ -42,7 +42,7 @@ def reference_sql(job: str) -> str:
     return "WITH " + ",\n".join(_read(name) for name in shared) + "\n" + "\n".join(lines)
 
 
-def jobs_with_reference_sql() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+def jobs_with_expected_sql() -> list[str]:
+    """Names of the jobs that have an expected-result statement."""
     helpers = set(SHARED) | set(PAYLOAD_SOURCES.values())
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in helpers)

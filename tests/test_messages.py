@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import reference_decoder
+import brute_force_decoder
 from spendstate.functions.messages import encode_state, encode_transaction, with_decoded
 from spendstate.operators import messages as msg_ops
 from spendstate.sources.tables import Tables
@@ -71,7 +71,7 @@ def test_decode_matches_brute_force_on_tables(spark, data_dir):
             "value", "reason", "uid", "item", "price", "transaction_id", "transaction_ts"
         ).collect()
         for r in rows:
-            reason, fields = reference_decoder.decode(r.value)
+            reason, fields = brute_force_decoder.decode(r.value)
             mine = None if r.reason else (r.uid, r.item, r.price, r.transaction_id, r.transaction_ts)
             assert (r.reason, mine) == (reason, fields), r.value
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import reference_decoder
+import brute_force_decoder
 from spendstate.operators import messages as msg_ops
 from spendstate.plans import archive_reports, ltv_reports, stream_jobs, topic_reports
 from spendstate.sources.tables import Tables, read_history
@@ -45,7 +45,7 @@ def test_encode_transactions_brute_force(spark, data_dir, folder):
     rows = topic_reports.encode_transactions(spark, f"{data_dir}/{folder}").collect()
     values = {r.message_id: r.value for r in Tables(spark, f"{data_dir}/{folder}").messages().collect()}
     for r in rows:
-        reason, fields = reference_decoder.decode(values[r.message_id])
+        reason, fields = brute_force_decoder.decode(values[r.message_id])
         assert reason is None
         assert r.value == _encode(*fields)
 
@@ -91,7 +91,7 @@ def test_archive_consistency_brute_force(spark, data_dir, folder):
             obj = json.loads(r.data, parse_float=Decimal, object_pairs_hook=dict)
         except ValueError:
             obj = None
-        if not isinstance(obj, dict) or any(k not in obj for k in reference_decoder.FIELDS):
+        if not isinstance(obj, dict) or any(k not in obj for k in brute_force_decoder.FIELDS):
             want.append((r.message_id, r.transaction_id, "undecodable"))
             continue
         col_ts = None if r.transaction_ts is None else int(r.transaction_ts.timestamp() * 1000)
@@ -130,7 +130,7 @@ def test_archive_replay_brute_force(spark, data_dir):
     got = {r.uid: (r.total, r.cnt) for r in stream_jobs.archive_replay_stream(spark, tables_dir).collect()}
     seen, want = set(), {}
     for r in Tables(spark, tables_dir).history().where(F.col("data").isNotNull()).collect():
-        reason, fields = reference_decoder.decode(r.data)
+        reason, fields = brute_force_decoder.decode(r.data)
         if reason or r.message_id in seen:
             continue
         seen.add(r.message_id)
@@ -233,7 +233,7 @@ def test_synthetic_transactions_decode_and_repeat(spark, data_dir):
     assert len(rows) == history.where(F.col("uid").isNotNull()).count()
     assert len({r.message_id for r in rows}) == len(rows)
     for r in rows:
-        reason, fields = reference_decoder.decode(r.value)
+        reason, fields = brute_force_decoder.decode(r.value)
         assert reason is None
         assert 1.0 <= fields[2] <= 20.0
     again = topic_reports.synthetic_transactions(spark, tables_dir).collect()
