@@ -24,16 +24,25 @@ from spendstate.operators.seeds import seed_projection
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, archive_rows
 from spendstate.streaming.jobs import StreamPaths
 
-# Segments the topic table is published in: one micro-batch each. The keyed
-# state function costs a fixed amount per user and micro-batch, so a few large
-# micro-batches drain a backlog fastest.
-TOPIC_SEGMENTS = 2
+# Micro-batches the topic table is published for. The keyed state function
+# costs a fixed amount per user and micro-batch, so a few large micro-batches
+# drain a backlog fastest.
+TOPIC_BATCHES = 2
+
+
+def _files_per_trigger(spark: SparkSession) -> int:
+    """One topic file per core in each micro-batch, so every core decodes."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _publish(spark: SparkSession, messages: DataFrame, topic_dir: str) -> str:
+    return publish_segments(messages, topic_dir, TOPIC_BATCHES * _files_per_trigger(spark))
 
 
 def _deploy(spark: SparkSession, tables_dir: str, job: str) -> tuple[Tables, StreamPaths, str]:
     tables = open_tables(spark, tables_dir)
     paths = StreamPaths(new_run_dir(spark, job))
-    topic = publish_segments(tables.messages(), f"{paths.root}/topic", TOPIC_SEGMENTS)
+    topic = _publish(spark, tables.messages(), f"{paths.root}/topic")
     return tables, paths, topic
 
 
@@ -44,30 +53,30 @@ def _changelog(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def snapshot_ltv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pipeline with a pinned archive seed; returns each streamed user's final state."""
     tables, paths, topic = _deploy(spark, tables_dir, "snapshot-ltv")
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths)
+    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark))
     return jobs.final_states(_changelog(spark, paths))
 
 
 def stream_totals_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message running totals over the stream, seeded from a pinned snapshot."""
     tables, paths, topic = _deploy(spark, tables_dir, "totals-snapshot")
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths)
+    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark))
     return _changelog(spark, paths).select("message_id", "uid", "total", "cnt", "origin")
 
 
 def state_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The appended state changes, written across a stop and a restart."""
     tables, paths, topic = _deploy(spark, tables_dir, "state-changelog")
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths, stop_after_batches=1)
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths)
+    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark), stop_after_batches=1)
+    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark))
     return _changelog(spark, paths).select("message_id", "uid", "transaction_id", "total", "cnt")
 
 
 def stream_restart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final state of a run stopped part-way and restarted from its checkpoint."""
     tables, paths, topic = _deploy(spark, tables_dir, "restart-recovery")
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths, stop_after_batches=2)
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths)
+    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark), stop_after_batches=1)
+    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark))
     return jobs.final_states(_changelog(spark, paths))
 
 
@@ -76,7 +85,7 @@ def lookup_ltv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, paths, topic = _deploy(spark, tables_dir, "lookup-ltv")
     store = LookupStore(f"{paths.root}/lookup")
     version = ltv.bootstrap_lookup(spark, tables.history(), tables.lookup(), store)
-    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths)
+    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths, _files_per_trigger(spark))
     return jobs.final_states(_changelog(spark, paths))
 
 
@@ -85,14 +94,14 @@ def bootstrap_then_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, paths, topic = _deploy(spark, tables_dir, "bootstrap-stream")
     store = LookupStore(f"{paths.root}/lookup")
     version = ltv.bootstrap_lookup(spark, tables.history(), tables.lookup(), store)
-    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths)
+    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths, _files_per_trigger(spark))
     return store.read(spark, version)
 
 
 def stream_totals_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message running totals, seeded from the lookup table on first sight."""
     tables, paths, topic = _deploy(spark, tables_dir, "totals-lookup")
-    ltv.run_lookup_job(spark, tables.lookup(), topic, paths)
+    ltv.run_lookup_job(spark, tables.lookup(), topic, paths, _files_per_trigger(spark))
     return _changelog(spark, paths).select("message_id", "uid", "total", "cnt", "origin")
 
 
@@ -100,7 +109,7 @@ def stream_current_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuously maintained table of changed users' current totals."""
     tables, paths, topic = _deploy(spark, tables_dir, "current-totals")
     jobs.pin_seed(spark, seed_projection(tables.history()), paths.seed)
-    ltv.run_current_totals(spark, topic, paths, seed_path=paths.seed)
+    ltv.run_current_totals(spark, topic, paths, seed_path=paths.seed, files_per_trigger=_files_per_trigger(spark))
     return ltv.read_current_totals(spark, paths)
 
 
@@ -111,8 +120,8 @@ def archive_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = tables.history().where(F.col("data").isNotNull()).select(
         *[F.col("data").alias("value") if f.name == "value" else F.col(f.name) for f in MESSAGES.fields]
     )
-    topic = publish_segments(payloads, f"{paths.root}/topic", TOPIC_SEGMENTS)
-    ltv.run_current_totals(spark, topic, paths, quarantine=True)
+    topic = _publish(spark, payloads, f"{paths.root}/topic")
+    ltv.run_current_totals(spark, topic, paths, files_per_trigger=_files_per_trigger(spark), quarantine=True)
     return ltv.read_current_totals(spark, paths)
 
 
@@ -122,11 +131,11 @@ def lookup_live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = ltv.lookup_changes(tables.lookup(), tables.lookup_batches())
     changes_dir = f"{paths.root}/lookup_changes"
     (
-        changes.repartitionByRange(TOPIC_SEGMENTS, "batch_id")
+        changes.repartitionByRange(TOPIC_BATCHES, "batch_id")
         .sortWithinPartitions("batch_id")
         .write.parquet(changes_dir)
     )
-    ltv.run_live_refresh(spark, changes_dir, topic, paths)
+    ltv.run_live_refresh(spark, changes_dir, topic, paths, _files_per_trigger(spark))
     return _changelog(spark, paths).select("message_id", "uid", "total", "cnt", "origin")
 
 
@@ -136,7 +145,7 @@ def republish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = paths.republished
 
     def start():
-        decoded = jobs.decoded_stream(spark, topic)
+        decoded = jobs.decoded_stream(spark, topic, _files_per_trigger(spark))
         with jobs.state_partitions(spark):
             return (
                 jobs.accepted_once(decoded)
@@ -157,7 +166,7 @@ def history_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{paths.root}/archive"
 
     def start():
-        decoded = jobs.decoded_stream(spark, topic)
+        decoded = jobs.decoded_stream(spark, topic, _files_per_trigger(spark))
         with jobs.state_partitions(spark):
             return (
                 archive_rows(decoded, with_date=True)
@@ -175,7 +184,7 @@ def history_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected payloads written by their own stateless streaming query."""
     tables, paths, topic = _deploy(spark, tables_dir, "stream-rejects")
-    decoded = jobs.decoded_stream(spark, topic)
+    decoded = jobs.decoded_stream(spark, topic, _files_per_trigger(spark))
     jobs.run_to_end(lambda: jobs.start_rejects(decoded, paths))
     return spark.read.parquet(paths.rejects)
 
@@ -184,7 +193,7 @@ def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows taken in, accepted and rejected per micro-batch, from the running query."""
     tables, paths, topic = _deploy(spark, tables_dir, "batch-metrics")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
-    decoded = jobs.decoded_stream(spark, topic).observe(
+    decoded = jobs.decoded_stream(spark, topic, _files_per_trigger(spark)).observe(
         "batch_counts",
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("reason").isNull()).alias("accepted_rows"),
@@ -208,7 +217,7 @@ def message_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def start():
         return (
-            read_topic(spark, topic)
+            read_topic(spark, topic, _files_per_trigger(spark))
             .select("value")
             .writeStream.format("parquet")
             .option("checkpointLocation", paths.checkpoint("source"))
@@ -225,7 +234,7 @@ def message_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, paths, topic = _deploy(spark, tables_dir, "message-sink")
     out = f"{paths.root}/output_topic"
     jobs.run_to_end(
-        lambda: write_messages(read_topic(spark, topic), out, paths.checkpoint("sink"))
+        lambda: write_messages(read_topic(spark, topic, _files_per_trigger(spark)), out, paths.checkpoint("sink"))
     )
     return spark.read.parquet(out)
 

@@ -225,7 +225,7 @@ def run_live_refresh(
 
     def start():
         decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
-        changes = spark.readStream.schema(change_schema).option("maxFilesPerTrigger", files_per_trigger or 1).parquet(changes_dir)
+        changes = spark.readStream.schema(change_schema).option("maxFilesPerTrigger", 1).parquet(changes_dir)
         events = sm.seed_events(changes, event_time="exported_at", seq="batch_id").unionByName(
             sm.message_events(jobs.accepted_once(decoded, redelivery_horizon))
         )
