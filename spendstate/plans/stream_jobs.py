@@ -192,14 +192,24 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows taken in, accepted and rejected per micro-batch, from the running query."""
     tables, paths, topic = _deploy(spark, tables_dir, "batch-metrics")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     decoded = jobs.decoded_stream(spark, topic, _files_per_trigger(spark)).observe(
         "batch_counts",
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("reason").isNull()).alias("accepted_rows"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
     )
-    query = jobs.run_to_end(lambda: jobs.start_rejects(decoded, paths))
+
+    def start():
+        # Keep every micro-batch's progress (and so its observed counts) until read.
+        key = "spark.sql.streaming.numRecentProgressUpdates"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "1000000")
+        try:
+            return jobs.start_rejects(decoded, paths)
+        finally:
+            spark.conf.set(key, previous)
+
+    query = jobs.run_to_end(start)
     rows = []
     for progress in query.recentProgress:
         metrics = progress.observedMetrics.get("batch_counts")
