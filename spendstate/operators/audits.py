@@ -136,22 +136,27 @@ def key_clashes(uids: DataFrame, max_length: int = 100) -> DataFrame:
     """User ids that clash when case is ignored, or exceed the key length.
 
     ``uids`` is one column ``uid``. ``case`` rows: one per lower-cased id shared
-    by several exact ids, with their number; ``length`` rows: one per id longer
-    than ``max_length`` characters.
+    by several exact ids, with their number; ``length`` rows: one per lower-cased
+    id of an id longer than ``max_length`` characters. One aggregation over the
+    distinct ids serves both, so the inputs are read once.
     """
     distinct = uids.where(F.col("uid").isNotNull()).distinct()
-    case = (
-        distinct.groupBy(F.lower("uid").alias("folded"))
-        .agg(F.count(F.lit(1)).alias("variants"))
-        .where(F.col("variants") > 1)
-        .select("folded", F.lit("case").alias("reason"), F.col("variants").cast("bigint"))
+    per_fold = distinct.groupBy(F.lower("uid").alias("folded")).agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.max((F.length("uid") > max_length).cast("int")).alias("too_long"),
     )
-    length = (
-        distinct.where(F.length("uid") > max_length)
-        .select(F.lower("uid").alias("folded"), F.lit("length").alias("reason"), F.lit(1).cast("bigint").alias("variants"))
-        .distinct()
+    findings = F.array(
+        F.when(F.col("ids") > 1, F.struct(F.lit("case").alias("reason"), F.col("ids").alias("variants"))),
+        F.when(
+            F.col("too_long") == 1,
+            F.struct(F.lit("length").alias("reason"), F.lit(1).cast("bigint").alias("variants")),
+        ),
+    )
+    return (
+        per_fold.select("folded", F.explode(findings).alias("_f"))
+        .where(F.col("_f").isNotNull())
+        .select("folded", "_f.reason", F.col("_f.variants").cast("bigint").alias("variants"))
     )
-    return case.unionByName(length)
 
 
 def lookup_drift(lookup: DataFrame, seed: DataFrame, tolerance: float = 0.005) -> DataFrame:
