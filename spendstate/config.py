@@ -35,6 +35,28 @@ def ship_code_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores the session can run tasks on (its default parallelism).
+
+    Sessions without a local SparkContext (Spark Connect) fall back to the
+    ``spark.default.parallelism`` or shuffle partition setting.
+    """
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        value = spark.conf.get("spark.default.parallelism", None) or spark.conf.get(
+            "spark.sql.shuffle.partitions", "200"
+        )
+        return max(1, int(value))
+
+
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -44,13 +66,14 @@ def shared_dir(spark: SparkSession) -> str:
     session without it gets a scratch folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
+    context = _context(spark)
+    if not base and context is not None:
+        base = context.getCheckpointDir()
+    if not base and context is not None and context.master.startswith("local"):
         # A single-machine session has no executors to lose; a scratch folder
         # stands in for the shared one.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spendstate-"))
-        base = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendstate-"))
+        base = context.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (for example "
@@ -70,9 +93,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     Spark takes it from ``spark.checkpoint.dir`` at startup; a session given the
     setting later gets it here. Never a machine-local temporary folder.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        return shared_dir(spark)
+    current = context.getCheckpointDir()
     if current:
         return current
     folder = f"{shared_dir(spark)}/dataframe-checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder

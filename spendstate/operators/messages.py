@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendstate.config import parallelism
 from spendstate.functions.messages import with_decoded
 
 TRANSACTION_COLUMNS = ["uid", "item", "price", "transaction_id", "transaction_ts"]
@@ -20,8 +21,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    cores = parallelism(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstate.config import new_run_dir
+from spendstate.config import new_run_dir, parallelism
 from spendstate.functions.messages import encode_transaction
 from spendstate.operators.seeds import seed_projection
 from spendstate.plans.common import open_tables
@@ -32,7 +32,7 @@ TOPIC_BATCHES = 2
 
 def _files_per_trigger(spark: SparkSession) -> int:
     """One topic file per core in each micro-batch, so every core decodes."""
-    return spark.sparkContext.defaultParallelism
+    return parallelism(spark)
 
 
 def _publish(spark: SparkSession, messages: DataFrame, topic_dir: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendstate.config import parallelism
 from spendstate.functions.messages import encode_transaction
 from spendstate.operators import messages as msg_ops
 from spendstate.sources.topic import read_topic
@@ -65,7 +66,7 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
     The session setting is changed only while the query starts (the query takes
     its own copy of the session) and restored afterwards.
     """
-    count = partitions or spark.sparkContext.defaultParallelism
+    count = partitions or parallelism(spark)
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(count))
