@@ -71,3 +71,35 @@ def message_sink(values: DataFrame, out_dir: str, checkpoint: str, name: str | N
     if name:
         writer = writer.queryName(name)
     return writer.start(out_dir)
+
+
+def from_kafka_records(records: DataFrame, id_header: str = "message_id") -> DataFrame:
+    """Kafka records (batch or stream) as topic messages with ``schemas.MESSAGES``.
+
+    ``records`` has Kafka's source columns (``key``, ``value``, ``topic``,
+    ``partition``, ``offset``, ``timestamp``, ``headers``; read with
+    ``includeHeaders`` set). The producer's message id travels in the header
+    ``id_header`` so that redeliveries share it; records without one fall back
+    to their topic, partition and offset. Headers become the attributes.
+    """
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>"))
+    attributes = F.map_from_entries(
+        F.transform(headers, lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value")))
+    )
+    named_id = F.try_element_at(F.filter(headers, lambda h: h["key"] == id_header), F.lit(1))["value"].cast("string")
+    position_id = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.select(
+        F.coalesce(named_id, position_id).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("topic").alias("subscription_name"),
+        attributes.alias("attributes"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def to_kafka_records(messages: DataFrame, key: str | None = None) -> DataFrame:
+    """Text messages as Kafka sink records: ``value`` (and ``key``) as bytes."""
+    cols = [F.col("value").cast("binary").alias("value")]
+    if key:
+        cols.insert(0, F.col(key).cast("string").cast("binary").alias("key"))
+    return messages.select(*cols)
