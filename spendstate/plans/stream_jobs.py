@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from spendstate.config import new_run_dir, parallelism
 from spendstate.functions.messages import encode_transaction
 from spendstate.operators.seeds import seed_projection
-from spendstate.plans.common import open_tables
+from spendstate.plans.common import decoded_topic, open_tables
 from spendstate.schemas import MESSAGES
 from spendstate.sources.lookup_store import LookupStore
-from spendstate.sources.tables import Tables
+from spendstate.sources.tables import Tables, read_history
 from spendstate.sources.topic import message_sink as write_messages
 from spendstate.sources.topic import publish_segments, read_topic
 from spendstate.streaming import jobs, ltv
@@ -73,10 +73,22 @@ def state_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_restart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final state of a run stopped part-way and restarted from its checkpoint."""
+    """Final state of a run stopped part-way and restarted from its checkpoint.
+
+    While the job is down the archive grows, as it does when the archiving
+    stream lands the live messages in it: the run works on a copy of the
+    archive, and the accepted messages are appended to the copy before the
+    restart. The restarted run keeps the seed pinned by the first run, so no
+    message is counted twice.
+    """
     tables, paths, topic = _deploy(spark, tables_dir, "restart-recovery")
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark), stop_after_batches=1)
-    ltv.run_snapshot_job(spark, tables.history(), topic, paths, _files_per_trigger(spark))
+    archive = f"{paths.root}/archive_copy"
+    tables.history().write.parquet(archive)
+    ltv.run_snapshot_job(
+        spark, read_history(spark, archive), topic, paths, _files_per_trigger(spark), stop_after_batches=1
+    )
+    archive_rows(decoded_topic(tables)).write.mode("append").parquet(archive)
+    ltv.run_snapshot_job(spark, read_history(spark, archive), topic, paths, _files_per_trigger(spark))
     return jobs.final_states(_changelog(spark, paths))
 
 
