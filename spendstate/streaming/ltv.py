@@ -3,8 +3,9 @@
 * ``run_snapshot_job`` -- seed from an archive snapshot pinned at first launch,
   bootstrapped into the keyed state as a stream of seed rows (no per-batch join
   with the seed table), then per-message running totals.
-* ``run_lookup_job`` -- upsert archive totals into the lookup table first, then
-  seed each user from that table when first seen (a stream-static join).
+* ``bootstrap_lookup`` and ``run_lookup_job`` -- upsert archive totals into the
+  lookup table first, then seed each user from that table when first seen (a
+  stream-static join).
 * ``run_current_totals`` -- a JVM-side streaming aggregate of seed plus
   messages, writing each micro-batch's changed users.
 * ``run_live_refresh`` -- lookup changes and messages as one keyed stream, so a
