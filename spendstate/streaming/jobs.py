@@ -54,6 +54,10 @@ class StreamPaths:
     def current(self) -> str:
         return f"{self.root}/current_totals"
 
+    @property
+    def decoded(self) -> str:
+        return f"{self.root}/decoded_messages"
+
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
@@ -155,43 +159,74 @@ def start_state_query(events: DataFrame, paths: StreamPaths, name: str = "totals
         )
 
 
-def start_quarantine_and_republish(
-    decoded: DataFrame, paths: StreamPaths, redelivery_horizon: str | None = None, name: str = "companion"
+# The decoded table: accepted messages once per id, and every rejected delivery.
+DECODED_SCHEMA = (
+    "message_id string, publish_time timestamp, uid string, item string, price double, "
+    "transaction_id string, transaction_ts bigint, value string, reason string"
+)
+
+
+def start_decoded_table(
+    decoded: DataFrame, paths: StreamPaths, redelivery_horizon: str | None = None, name: str = "decoded"
 ) -> StreamingQuery:
-    """Companion query: rejected payloads and republished transactions.
+    """Decode the topic once into a table: accepted messages and rejects.
 
-    Rejects keep every failed delivery with its reason; each accepted message
-    id is republished once as compact JSON, without its state. Both are written
-    per micro-batch into folders keyed by batch id, so a replay overwrites.
+    Accepted messages are kept once per message id, with their typed fields;
+    rejected deliveries keep their raw payload and reason. The file sink commits
+    each micro-batch in its own log, so the table is exactly-once and later
+    queries can stream from it without decoding or deduplicating again.
     """
-    republish = accepted_once(decoded, redelivery_horizon).select(
-        F.lit(True).alias("accepted"), "message_id", encode_transaction().alias("value"), F.lit(None).cast("string").alias("reason")
+    accepted = accepted_once(decoded, redelivery_horizon).select(
+        "*", F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("reason")
+    )
+    rejects = decoded.where(F.col("reason").isNotNull()).select(
+        "message_id",
+        "publish_time",
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("uid", "string"), ("item", "string"), ("price", "double"),
+            ("transaction_id", "string"), ("transaction_ts", "bigint"),
+        )],
+        "value",
+        "reason",
     )
-    rejects = msg_ops.rejected(decoded).select(F.lit(False).alias("accepted"), "message_id", "value", "reason")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where(~F.col("accepted")).select("message_id", "value", "reason").write.mode("overwrite").parquet(
-                f"{paths.rejects}/batch_id={batch_id}"
-            )
-            batch.where(F.col("accepted")).select("value").write.mode("overwrite").parquet(
-                f"{paths.republished}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
-
     with state_partitions(decoded.sparkSession):
         return (
-            republish.unionByName(rejects)
-            .writeStream.foreachBatch(write)
+            accepted.unionByName(rejects)
+            .writeStream.format("parquet")
             .option("checkpointLocation", paths.checkpoint(name))
             .outputMode("append")
             .trigger(availableNow=True)
-            .start()
+            .start(paths.decoded)
         )
 
 
+def decoded_table_stream(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None) -> DataFrame:
+    """The accepted messages of the decoded table, as a stream."""
+    reader = spark.readStream.schema(DECODED_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(paths.decoded).where(F.col("reason").isNull()).drop("value", "reason")
+
+
+def read_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Rejected deliveries with their reason, from the decoded table."""
+    table = spark.read.schema(DECODED_SCHEMA).parquet(paths.decoded)
+    return table.where(F.col("reason").isNotNull()).select("message_id", "value", "reason")
+
+
+def start_republish(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None, name: str = "republish") -> StreamingQuery:
+    """Republish each accepted message once as compact JSON, exactly once."""
+    return (
+        decoded_table_stream(spark, paths, files_per_trigger)
+        .select(encode_transaction().alias("value"))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", paths.checkpoint(name))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(paths.republished)
+    )
+
+
 def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3) -> StreamingQuery:
     """Run a query until its input is drained, restarting it from its checkpoint.
 

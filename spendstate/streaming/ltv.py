@@ -28,31 +28,27 @@ from spendstate.streaming import state as sm
 from spendstate.streaming.jobs import StreamPaths
 
 
-def _with_companion(
-    spark: SparkSession,
-    topic_dir: str,
-    paths: StreamPaths,
-    files_per_trigger: int | None,
-    start_main,
-    republish: bool = True,
-    redelivery_horizon: str | None = None,
+def _decode_once(
+    spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None, redelivery_horizon: str | None
 ) -> None:
-    """Run the quarantine (and republish) query next to the main query, both to the end."""
+    """Bring the decoded table up to date with the topic."""
+    jobs.run_to_end(
+        lambda: jobs.start_decoded_table(
+            jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths, redelivery_horizon
+        )
+    )
 
-    def start_companion():
-        decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
-        if republish:
-            return jobs.start_quarantine_and_republish(decoded, paths, redelivery_horizon)
-        return jobs.start_rejects(decoded, paths)
 
-    companion = start_companion()
+def _with_republish(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None, start_main) -> None:
+    """Run the state query and the republishing query side by side, both to the end."""
+    republish = jobs.start_republish(spark, paths, files_per_trigger)
     try:
         jobs.run_to_end(start_main)
     finally:
         try:
-            companion.awaitTermination()
+            republish.awaitTermination()
         except Exception:
-            jobs.run_to_end(start_companion)
+            jobs.run_to_end(lambda: jobs.start_republish(spark, paths, files_per_trigger))
 
 
 def run_snapshot_job(
@@ -66,26 +62,27 @@ def run_snapshot_job(
 ) -> None:
     """Seed once from ``history``, then keep per-user totals over the topic.
 
-    Writes the state changelog per micro-batch; a companion query quarantines
-    undecodable messages and republishes each accepted transaction. The seed is computed and pinned only
+    The topic is first decoded once into the decoded table (accepted messages
+    once per id, rejects with their reason); the state query and the
+    republishing query stream from it. The state changelog is written per
+    micro-batch. The seed is computed and pinned only
     when ``paths`` holds no committed seed, so a restart (even after the archive
     grew) reuses the first launch's seed. With ``stop_after_batches`` the run
     stops early, leaving the rest to the next run from the checkpoint.
     """
     jobs.pin_seed(spark, seed_ops.seed_projection(history), paths.seed)
+    _decode_once(spark, topic_dir, paths, files_per_trigger, redelivery_horizon)
 
     def start():
-        decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
         seeds = spark.readStream.schema(STATE).parquet(paths.seed)
-        events = sm.seed_events(seeds).unionByName(
-            sm.message_events(jobs.accepted_once(decoded, redelivery_horizon))
-        )
+        messages = jobs.decoded_table_stream(spark, paths, files_per_trigger)
+        events = sm.seed_events(seeds).unionByName(sm.message_events(messages))
         return jobs.start_state_query(events, paths)
 
     if stop_after_batches is not None:
         jobs.stop_after(start(), stop_after_batches)
         return
-    _with_companion(spark, topic_dir, paths, files_per_trigger, start, redelivery_horizon=redelivery_horizon)
+    _with_republish(spark, paths, files_per_trigger, start)
 
 
 def bootstrap_lookup(spark: SparkSession, history: DataFrame, lookup: DataFrame, store: LookupStore) -> int:
@@ -123,12 +120,13 @@ def run_lookup_job(
         "uid", F.col("total").alias("seed_total"), F.col("cnt").alias("seed_cnt")
     )
 
+    _decode_once(spark, topic_dir, paths, files_per_trigger, redelivery_horizon)
+
     def start():
-        decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
-        txns = jobs.accepted_once(decoded, redelivery_horizon).join(seeds, "uid", "left")
+        txns = jobs.decoded_table_stream(spark, paths, files_per_trigger).join(seeds, "uid", "left")
         return jobs.start_state_query(sm.message_events(txns, with_seed=True), paths)
 
-    _with_companion(spark, topic_dir, paths, files_per_trigger, start, redelivery_horizon=redelivery_horizon)
+    _with_republish(spark, paths, files_per_trigger, start)
 
 
 def _write_changed_users(root: str):
@@ -180,7 +178,11 @@ def run_current_totals(
             )
 
     if quarantine:
-        _with_companion(spark, topic_dir, paths, files_per_trigger, start, redelivery_horizon=redelivery_horizon)
+        rejects = jobs.start_rejects(jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths)
+        try:
+            jobs.run_to_end(start)
+        finally:
+            rejects.awaitTermination()
     else:
         jobs.run_to_end(start)
 

@@ -63,7 +63,7 @@ def test_snapshot_job_restart_keeps_pinned_seed(spark, scratch):
     assert len(per_message) == changes.count() == 6
     final = {r.uid: (round(r.total, 6), r.cnt) for r in jobs.final_states(changes).collect()}
     assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
-    rejects = spark.read.parquet(paths.rejects).collect()
+    rejects = jobs.read_rejects(spark, paths).collect()
     assert [(r.message_id, r.reason) for r in rejects] == [("m7", "malformed")]
     republished = spark.read.parquet(paths.republished).count()
     assert republished == 6
