@@ -134,14 +134,16 @@ MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Spaces at which a text may not be cut: the splitter treats such runs as a whole.
 UNCUTTABLE = re.compile(r"\s \s|\s \Z")
 TWO_SPACES = re.compile(r"\s\s")
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
+# Texts are split into words in groups of about this many characters.
+CHARS_AT_ONCE = 2_000_000
 
 
 class WordwiseTokenizer:
     """Byte-level BPE over whole texts, encoding each distinct word once.
 
     Byte-level BPE never merges across a space that follows a word, so a text's
-    ids are those of its words in order. At most ``REMEMBERED_WORDS`` are kept.
+    ids are those of its words in order. Beyond ``REMEMBERED_WORDS`` it starts anew.
     """
 
     def __init__(self, definition: str):
@@ -171,7 +173,7 @@ class WordwiseTokenizer:
         body = word.rstrip(MARKS)
         letters = body[1:] if body[:1] == " " else body
         # Latin letters, then marks: two pieces that need no splitter.
-        if not letters.isalpha() or max(letters) > "\u024f":
+        if not letters.isalpha() or not (letters.isascii() or max(letters) <= "\u024f"):
             return self._whole(word)
         ids = self._piece(body)
         coded = struct.pack(f"<{len(ids)}I", *ids)
@@ -180,34 +182,39 @@ class WordwiseTokenizer:
         marks = word[len(body) :]
         known = self.marks.get(marks)
         if known is None:
-            known = self._whole(marks)
-            if len(marks) < 64:
-                self.marks[marks] = known
+            known = self.marks[marks] = self._whole(marks)
         return coded + known
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if UNCUTTABLE.search(text):
-            return self._whole(text)
-        known = self.words
-        if "\0" in text:
-            return self._whole(text)
+    def _split(self, text: str) -> list[str] | None:
+        """Words whose ids, in order, are the text's; None if it has no such cuts."""
+        if "\0" in text or UNCUTTABLE.search(text):
+            return None
         if not TWO_SPACES.search(text):
             text = text.replace("\n", "\0\n\0")
-        words = text.replace(" ", "\0 ").split("\0")
-        coded = [known.get(word) for word in words]
-        if None in coded:
-            for at, word in enumerate(words):
-                if coded[at] is None:
-                    coded[at] = ids = known[word] if word in known else self._word(word)
-                    if len(word) < 64:
-                        if len(known) >= REMEMBERED_WORDS:
-                            known.clear()
-                            self.marks.clear()
-                        known[word] = ids
-        return b"".join(coded)
+        return text.replace(" ", "\0 ").split("\0")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        out: list[bytes] = []
+        at = 0
+        while at < len(texts):
+            end, chars = at, 0
+            while end < len(texts) and (end == at or chars < CHARS_AT_ONCE):
+                chars += len(texts[end] or "")
+                end += 1
+            split = [self._split(text or "") for text in texts[at:end]]
+            known = self.words
+            for word in set().union(*(words for words in split if words)):
+                if word not in known:
+                    known[word] = self._word(word)
+            for text, words in zip(texts[at:end], split):
+                whole = words is None
+                out.append(self._whole(text) if whole else b"".join(map(known.__getitem__, words)))
+            if len(known) > REMEMBERED_WORDS:
+                self.words = {"": b""}
+                self.marks = {}
+            at = end
+        return out
 
 
 def write_token_files(
@@ -235,7 +242,7 @@ def write_token_files(
         shard, start = TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            coded = [tokenizer.encode(text) + end for text in batch.column(1).to_pylist()]
+            coded = [ids + end for ids in tokenizer.encode(batch.column(1).to_pylist())]
             lengths = np.array([len(c) // 4 for c in coded], dtype=np.int64)
             words, starts = encode_blocks(np.frombuffer(b"".join(coded), dtype="<u4"), lengths)
             offsets = start + np.cumsum(lengths) - lengths
