@@ -108,7 +108,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = _fold(TOXICITY_FOLDS) == TOXICITY_HELD_OUT
-    model = toxicity.learn_toxicity(documents.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(documents, labels.where(~held_out))
     scored = toxicity.add_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "passages"

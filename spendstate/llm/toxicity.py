@@ -22,7 +22,7 @@ from spendstate.llm.columns import add_columns, prepare_text_session, shared, st
 
 WORD = re.compile(r"[^\W\d_]+")
 # At most about this many labelled texts are learned from.
-MAX_TRAINING_TEXTS = 60_000
+MAX_TRAINING_TEXTS = 40_000
 # The prior counts this many words, dealt out by frequency, and a half for each
 # word, so that a word never seen in clean texts still needs several toxic ones.
 PRIOR_WORDS = 1000.0
@@ -109,19 +109,23 @@ def _sketch(text: str) -> int:
     return min(map(xxhash.xxh3_64_intdigest, shingles)) >> 1
 
 
-def learn_toxicity(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1); rows with a null are ignored.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
+    """Learn from the ``text`` of ``documents`` and ``toxic`` (0 or 1) of ``labels``.
 
-    Of more than ``max_texts`` rows, a share chosen by a hash of the text is
-    learned from. Copies and near copies of a text count once, so a text that was
-    copied often doesn't make its every word look toxic.
+    They belong together by ``doc_id``; rows with a null are ignored, and of
+    several labels the highest counts. Of more than ``max_texts`` labels, a share
+    chosen by a hash of the id is learned from. That bounds the labels, which are
+    sent to the documents, so that only texts to learn from are shuffled. Copies
+    and near copies of a text count once, so a text that was copied often doesn't
+    make its every word look toxic.
     """
-    spark = prepare_text_session(labelled.sparkSession)
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
-        "text is not null and toxic in (0, 1)"
-    )
-    share = min(1.0, max_texts / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    spark = prepare_text_session(documents.sparkSession)
+    judged = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    judged = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, max_texts / max(1, judged.count()))
+    judged = judged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(judged), "doc_id")
+    rows = rows.select("text", "toxic")
 
     def compute():
         return lambda values: [[_sketch(t) for t in values.to_pylist()]]
