@@ -40,6 +40,8 @@ class Statistics:
     mean_length: float
     line_words: float
     ended: float
+    letters: float
+    plain: float
 
 
 def statistics(text: str | None) -> Statistics:
@@ -54,6 +56,8 @@ def statistics(text: str | None) -> Statistics:
         mean_length=sum(map(len, words)) / n,
         line_words=len(words) / max(1, len(lines)),
         ended=sum(line.rstrip()[-1] in ".!?:\"'”»" for line in lines) / max(1, len(lines)),
+        letters=sum(map(str.isalpha, text)) / max(1, sum(map(len, words))) if text else 0.0,
+        plain=sum(w.rstrip(".,;:!?")[-1:].isalnum() and not w.endswith("!!") for w in words) / n,
     )
 
 
@@ -67,13 +71,15 @@ def votes(s: Statistics) -> str:
     # what a text of this length usually has.
     expected = min(1.0, 2.5 * max(1, s.words) ** -0.25)
     cast = [
-        _judge(s.words, lambda v: v >= 50, lambda v: v < 12),
+        _judge(s.words, lambda v: v >= 50, lambda v: v < 3),
         _judge(s.distinct / expected, lambda v: v > 0.6, lambda v: v < 0.35),
         _judge(s.marked, lambda v: v < 0.02, lambda v: v > 0.1),
         _judge(s.upper, lambda v: v < 0.05, lambda v: v > 0.2),
         _judge(s.mean_length, lambda v: 3.5 < v < 9, lambda v: v < 2.5 or v > 12),
         _judge(s.line_words, lambda v: v >= 8, lambda v: v < 3),
         _judge(s.ended, lambda v: v > 0.7, lambda v: v < 0.3),
+        _judge(s.letters, lambda v: v > 0.92, lambda v: v < 0.85),
+        _judge(s.plain, lambda v: v > 0.9, lambda v: v < 0.7),
     ]
     return "".join("bg-"[v] for v in cast)
 
@@ -91,7 +97,8 @@ def estimate_accuracies(patterns: dict[str, int], rounds: int = 100) -> tuple[di
     cast = np.array([["bg-".index(v) for v in name] for name in names])
     weight = np.array([patterns[name] for name in names], dtype=float)
     one_hot = np.eye(3)[cast]
-    decided = (one_hot[:, :, 1] - one_hot[:, :, 0]).sum(axis=1)
+    rarity = -np.log(np.einsum("p,pjv->jv", weight, one_hot) / weight.sum() + 1e-9)
+    decided = (one_hot[:, :, 1] * rarity[:, 1] - one_hot[:, :, 0] * rarity[:, 0]).sum(axis=1)
     good = 1 / (1 + np.exp(-decided))
     for _ in range(rounds):
         chances = []
@@ -130,7 +137,7 @@ def features(text: str | None, s: Statistics) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_vote_patterns(documents: DataFrame, text: str = "text") -> dict[str, int]:
-    """How many documents got each pattern of votes; at most 3**7 patterns."""
+    """How many documents got each pattern of votes; at most 3**9 patterns."""
 
     def compute():
         return lambda values: [[votes(statistics(t)) for t in values.to_pylist()]]
