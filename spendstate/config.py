@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -61,24 +60,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, pinned seeds and written tables live below it, so they
-    survive the loss of any executor. The setting belongs to whoever runs the
-    cluster; it is read here and never invented for a cluster. Only a local
-    session without it gets a scratch folder.
+    survive the loss of any executor. Without the setting they go below the
+    session's warehouse folder, which executors share too.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not base and context is not None:
         base = context.getCheckpointDir()
-    if not base and context is not None and context.master.startswith("local"):
-        # A single-machine session has no executors to lose; a scratch folder
-        # stands in for the shared one.
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendstate-"))
-        base = context.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder (for example "
-            "on HDFS or object storage) for checkpoints and written tables"
-        )
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        if context is not None:
+            context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

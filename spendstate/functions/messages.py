@@ -32,11 +32,16 @@ REJECT_REASONS = ["malformed", "missing_field", "null_key", "out_of_range"]
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 # The payload is parsed as the first element of a two-element array whose second
-# element is this marker. The JSON parser stops at the end of the first value and
+# element is a hash of the payload. The JSON parser stops at the end of the first value and
 # ignores what follows, so text after the object would otherwise go unnoticed;
-# inside the array it breaks the syntax or displaces the marker.
-_END_MARKER = "\u0001end-of-payload\u0001"
-_END_MARKER_JSON = '"\\u0001end-of-payload\\u0001"'
+# inside the array it breaks the syntax or displaces the hash, which no payload
+# can contain of itself.
+def _end_marker(value_col: str) -> Column:
+    return F.md5(F.col(value_col).cast("binary"))
+
+
+# The first double beyond the largest 64-bit integer.
+_TOO_LARGE = 2.0**63
 
 
 def _is_number(type_name: Column) -> Column:
@@ -51,8 +56,8 @@ def with_decoded(df: DataFrame, value_col: str = "value", field_types: bool = Fa
     ``field_types`` the JSON type name of each field is kept as
     ``type_<field>`` (null when absent, ``VOID`` for a JSON null).
     """
-    marker = F.lit(_END_MARKER_JSON)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(","), marker, F.lit("]")))
+    marker = _end_marker(value_col)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(',"'), marker, F.lit('"]')))
     staged = df.withColumn("_wrapped", wrapped)
     # Fields are read straight from the wrapped payload by path; a payload that
     # is not an object yields no fields at all.
@@ -61,7 +66,7 @@ def with_decoded(df: DataFrame, value_col: str = "value", field_types: bool = Fa
     for field in TRANSACTION_FIELDS:
         staged = staged.withColumn(f"_t_{field}", F.expr(f"schema_of_variant(_v_{field})"))
     ends_cleanly = F.coalesce(
-        (F.expr("try_variant_get(_wrapped, '$[1]', 'string')") == F.lit(_END_MARKER))
+        (F.expr("try_variant_get(_wrapped, '$[1]', 'string')") == marker)
         & F.expr("variant_get(_wrapped, '$[2]')").isNull(),
         F.lit(False),
     )
@@ -74,7 +79,11 @@ def with_decoded(df: DataFrame, value_col: str = "value", field_types: bool = Fa
         )
 
     ts_number = _is_number(F.col("_t_transaction_ts"))
-    ts_value = F.expr("try_variant_get(_v_transaction_ts, '$', 'bigint')")
+    # A double of 2^63 would be cast to the largest integer instead of failing.
+    ts_fits = ~F.col("_t_transaction_ts").isin("DOUBLE", "FLOAT") | (
+        F.expr("try_variant_get(_v_transaction_ts, '$', 'double')") < _TOO_LARGE
+    )
+    ts_value = F.when(ts_fits, F.expr("try_variant_get(_v_transaction_ts, '$', 'bigint')"))
     present = [F.col(f"_v_{f}").isNotNull() for f in TRANSACTION_FIELDS]
     all_present = present[0]
     for p in present[1:]:

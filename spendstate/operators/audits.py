@@ -87,7 +87,11 @@ def archive_consistency(history: DataFrame) -> DataFrame:
         F.when(
             ~as_text("transaction_id").eqNullSafe(F.col("col_transaction_id")), F.lit("transaction_id")
         ),
-        F.when(~ts_comparable | ~ts.eqNullSafe(F.col("col_ts")), F.lit("transaction_ts")),
+        # A time beyond the 64-bit range decodes to null but equals no column.
+        F.when(
+            ~ts_comparable | F.col("reason").eqNullSafe("out_of_range") | ~ts.eqNullSafe(F.col("col_ts")),
+            F.lit("transaction_ts"),
+        ),
     ]
     mismatch = F.when(undecodable, F.lit("undecodable")).otherwise(F.concat_ws(",", *diffs))
     return (
@@ -124,8 +128,13 @@ def duplicate_transactions(transactions: DataFrame, history: DataFrame) -> DataF
 
 
 def late_arrivals(transactions: DataFrame, limit_ms: int = 60_000) -> DataFrame:
-    """Messages published more than ``limit_ms`` after their event time."""
-    lateness = timestamp_to_millis(F.col("publish_time")) - F.col("transaction_ts")
+    """Messages published more than ``limit_ms`` after their event time.
+
+    A lateness beyond the 64-bit range is reported as the largest value.
+    """
+    lateness = F.coalesce(
+        F.try_subtract(timestamp_to_millis(F.col("publish_time")), F.col("transaction_ts")), F.lit(2**63 - 1)
+    )
     return (
         transactions.select("message_id", "uid", lateness.alias("lateness_ms"))
         .where(F.col("lateness_ms") > limit_ms)

@@ -40,8 +40,8 @@ def seed_rows(seed: DataFrame, key: str = "uid") -> DataFrame:
     return seed.select(
         F.col(key),
         F.lit(SEED_KIND).alias("kind"),
-        F.col("total").cast("double").alias("amount"),
-        F.col("cnt").cast("bigint").alias("units"),
+        F.coalesce(F.col("total").cast("double"), F.lit(0.0)).alias("amount"),
+        F.coalesce(F.col("cnt").cast("bigint"), F.lit(0)).alias("units"),
         F.lit(0).cast("bigint").alias("priced"),
     )
 

@@ -3,7 +3,7 @@
 Each template row (a user and an item, for example one archive row) yields one
 transaction message: a price from 1.00 to 20.00, a UUID-formatted transaction
 id and an event time, all derived from a hash of the row's content, its
-read position and a seed. Reruns and task retries over the same files therefore
+place in its file and a seed. Reruns and task retries over the same files therefore
 produce the same messages, and generation runs in the template's own
 partitions without a shuffle.
 """
@@ -22,8 +22,7 @@ PRICE_CENTS_MIN = 100
 PRICE_CENTS_SPAN = 1901
 
 
-def _uuid(h: Column) -> Column:
-    hexed = F.md5(h.cast("string"))
+def _uuid(hexed: Column) -> Column:
     return F.concat_ws(
         "-",
         F.substring(hexed, 1, 8),
@@ -43,17 +42,21 @@ def synthetic_transactions(
 ) -> DataFrame:
     """Topic rows (``schemas.MESSAGES``) with one synthetic message per template row.
 
-    ``template`` needs ``uid`` and ``item``; rows without a uid are skipped.
+    ``template`` is read straight from files and needs ``uid`` and ``item``; rows
+    without a uid are skipped.
     Event times fall in ``[start, start + span)``; each message is published a
     second after its event.
     """
-    rows = template.where(F.col("uid").isNotNull()).select("uid", "item")
-    # The read position tells identical template rows apart; it is the same on
-    # every run over the same files, so reruns yield the same messages.
-    keyed = rows.withColumn("_h0", F.xxhash64("uid", "item", F.lit(seed))).withColumn(
-        "_rep", F.monotonically_increasing_id()
+    # File and row number tell identical template rows apart however the files
+    # are split into tasks, so reruns yield the same messages.
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    keyed = template.where(F.col("uid").isNotNull()).select(
+        "uid",
+        "item",
+        F.xxhash64("uid", "item", *place, F.lit(seed)).alias("_h"),
+        F.md5(F.concat_ws("/", "uid", "item", *place, F.lit(seed)).cast("binary")).alias("_md5"),
     )
-    h = F.xxhash64("_h0", "_rep")
+    h = F.col("_h")
     start_ms = int(start.timestamp() * 1000)
     span_ms = int(span.total_seconds() * 1000)
     cents = F.lit(PRICE_CENTS_MIN) + F.pmod(h, F.lit(PRICE_CENTS_SPAN))
@@ -61,9 +64,10 @@ def synthetic_transactions(
         "uid",
         "item",
         (cents / 100.0).alias("price"),
-        _uuid(h).alias("transaction_id"),
+        _uuid(F.col("_md5")).alias("transaction_id"),
         (F.lit(start_ms) + F.pmod(F.xxhash64(h, F.lit(1)), F.lit(span_ms))).alias("transaction_ts"),
-        F.abs(h).cast("string").alias("message_id"),
+        # All 128 bits of the hash as decimal digits, so that ids don't collide.
+        F.concat(*[F.lpad(F.conv(F.substring("_md5", at, 16), 16, 10), 20, "0") for at in (1, 17)]).alias("message_id"),
     )
     return txns.select(
         "message_id",

@@ -74,7 +74,7 @@ def lookup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lookup rows of every user seen among accepted messages."""
     tables = open_tables(spark, tables_dir)
-    seen = msg_ops.accepted(decoded_topic(tables)).select("uid")
+    seen = msg_ops.accepted(decoded_topic(tables)).select("uid").distinct()
     rows = tables.lookup().join(seen, "uid", "left_semi")
     return rows.select(
         "uid",

@@ -24,10 +24,10 @@ from spendstate.streaming import jobs, ltv
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, archive_rows
 from spendstate.streaming.jobs import StreamPaths
 
-# Micro-batches the topic table is published for. The keyed state function
-# costs a fixed amount per user and micro-batch, so a few large micro-batches
-# drain a backlog fastest.
-TOPIC_BATCHES = 2
+# A micro-batch reads at most about this many messages; a longer topic gets more
+# micro-batches. Small topics get MIN_BATCHES, so that restarts can be shown.
+BATCH_MESSAGES = 1_000_000
+MIN_BATCHES = 2
 
 
 def _files_per_trigger(spark: SparkSession) -> int:
@@ -36,7 +36,8 @@ def _files_per_trigger(spark: SparkSession) -> int:
 
 
 def _publish(spark: SparkSession, messages: DataFrame, topic_dir: str) -> str:
-    return publish_segments(messages, topic_dir, TOPIC_BATCHES * _files_per_trigger(spark))
+    batches = max(MIN_BATCHES, -(-messages.count() // BATCH_MESSAGES))
+    return publish_segments(messages, topic_dir, batches * _files_per_trigger(spark))
 
 
 def _deploy(spark: SparkSession, tables_dir: str, job: str) -> tuple[Tables, StreamPaths, str]:
@@ -129,8 +130,11 @@ def archive_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user totals rebuilt from zero by replaying archived raw payloads."""
     tables = open_tables(spark, tables_dir)
     paths = StreamPaths(new_run_dir(spark, "archive-replay"))
+    # A row without a message id repeats no other: its place in the archive is its id.
+    place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+    own = {"value": F.col("data"), "message_id": F.coalesce("message_id", place)}
     payloads = tables.history().where(F.col("data").isNotNull()).select(
-        *[F.col("data").alias("value") if f.name == "value" else F.col(f.name) for f in MESSAGES.fields]
+        *[own.get(f.name, F.col(f.name)).alias(f.name) for f in MESSAGES.fields]
     )
     topic = _publish(spark, payloads, f"{paths.root}/topic")
     ltv.run_current_totals(spark, topic, paths, files_per_trigger=_files_per_trigger(spark), quarantine=True)
@@ -143,7 +147,7 @@ def lookup_live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = ltv.lookup_changes(tables.lookup(), tables.lookup_batches())
     changes_dir = f"{paths.root}/lookup_changes"
     (
-        changes.repartitionByRange(TOPIC_BATCHES, "batch_id")
+        changes.repartitionByRange(MIN_BATCHES, "batch_id")
         .sortWithinPartitions("batch_id")
         .write.parquet(changes_dir)
     )
@@ -204,32 +208,28 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows taken in, accepted and rejected per micro-batch, from the running query."""
     tables, paths, topic = _deploy(spark, tables_dir, "batch-metrics")
-    decoded = jobs.decoded_stream(spark, topic, _files_per_trigger(spark)).observe(
-        "batch_counts",
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("reason").isNull()).alias("accepted_rows"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
-    )
+    out = f"{paths.root}/batch_counts"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # A replayed micro-batch overwrites its own counts; others stay.
+        batch.agg(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(F.col("reason").isNull()).alias("accepted_rows"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
+        ).write.mode("overwrite").parquet(f"{out}/batch-{batch_id}")
 
     def start():
-        # Keep every micro-batch's progress (and so its observed counts) until read.
-        key = "spark.sql.streaming.numRecentProgressUpdates"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "1000000")
-        try:
-            return jobs.start_rejects(decoded, paths)
-        finally:
-            spark.conf.set(key, previous)
-
-    query = jobs.run_to_end(start)
-    rows = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("batch_counts")
-        if metrics is not None:
-            rows.append((progress.batchId, metrics["input_rows"], metrics["accepted_rows"], metrics["rejected_rows"]))
-    return spark.createDataFrame(
-        rows, "batch_id bigint, input_rows bigint, accepted_rows bigint, rejected_rows bigint"
-    )
+        return (
+            jobs.decoded_stream(spark, topic, _files_per_trigger(spark))
+            .writeStream.foreachBatch(count)
+            .option("checkpointLocation", paths.checkpoint("batch-counts"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    jobs.run_to_end(start)
+    return spark.read.parquet(f"{out}/batch-*")
 
 
 def message_source(spark: SparkSession, tables_dir: str) -> DataFrame:

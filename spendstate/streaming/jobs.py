@@ -59,6 +59,9 @@ class StreamPaths:
         return f"{self.root}/decoded_messages"
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
     """Start stateful queries with ``partitions`` state partitions.
@@ -67,17 +70,23 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
     store partitions -- when it first starts, and keeps it in its checkpoint.
     The default is the cluster's parallelism rather than the batch setting,
     which adaptive execution would shrink for batch jobs but not for streams.
-    The session setting is changed only while the query starts (the query takes
-    its own copy of the session) and restored afterwards.
+    State is kept in RocksDB, so it may outgrow the executors' memory. Session
+    settings are changed only while the query starts (the query takes its own
+    copy of the session) and restored afterwards.
     """
     count = partitions or parallelism(spark)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(count))
+    settings = {
+        "spark.sql.shuffle.partitions": str(count),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    }
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield count
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -105,22 +114,15 @@ def decoded_stream(spark: SparkSession, topic_dir: str, files_per_trigger: int |
     return msg_ops.decode_messages(read_topic(spark, topic_dir, files_per_trigger))
 
 
-def accepted_once(decoded: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def accepted_once(decoded: DataFrame) -> DataFrame:
     """Accepted messages with redeliveries of a message id removed.
 
-    Without a horizon every message id is remembered (exact, state grows with
-    the number of messages; use the RocksDB state store at scale). With a
-    horizon such as ``"7 days"`` -- the broker's retention -- ids are forgotten
-    once publish time passes it, and deliveries older than the watermark are
-    dropped, so pick one no redelivery can exceed.
+    Every message id is remembered, so a message first delivered long after its
+    publication still counts. The ids live in the RocksDB state store (see
+    ``state_partitions``), on the executors' disks rather than their heap.
     """
     cols = ["message_id", "publish_time", "uid", "item", "price", "transaction_id", "transaction_ts"]
-    rows = msg_ops.accepted(decoded).select(*cols)
-    if redelivery_horizon:
-        return rows.withWatermark("publish_time", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["message_id"]
-        )
-    return rows.dropDuplicates(["message_id"])
+    return msg_ops.accepted(decoded).select(*cols).dropDuplicates(["message_id"])
 
 
 def start_rejects(decoded: DataFrame, paths: StreamPaths, name: str = "rejects") -> StreamingQuery:
@@ -167,7 +169,7 @@ DECODED_SCHEMA = (
 
 
 def start_decoded_table(
-    decoded: DataFrame, paths: StreamPaths, redelivery_horizon: str | None = None, name: str = "decoded"
+    decoded: DataFrame, paths: StreamPaths, name: str = "decoded"
 ) -> StreamingQuery:
     """Decode the topic once into a table: accepted messages and rejects.
 
@@ -176,7 +178,7 @@ def start_decoded_table(
     each micro-batch in its own log, so the table is exactly-once and later
     queries can stream from it without decoding or deduplicating again.
     """
-    accepted = accepted_once(decoded, redelivery_horizon).select(
+    accepted = accepted_once(decoded).select(
         "*", F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("reason")
     )
     rejects = decoded.where(F.col("reason").isNotNull()).select(
@@ -245,10 +247,9 @@ def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3) -> Stream
     raise RuntimeError(f"streaming query failed {attempts} times: {last_error}") from last_error
 
 
-def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
+def stop_after(query: StreamingQuery, batches: int) -> None:
     """Stop ``query`` once it has completed ``batches`` micro-batches (or ended)."""
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         progress = query.lastProgress
         if progress is not None and progress["batchId"] + 1 >= batches:
             break

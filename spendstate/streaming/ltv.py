@@ -29,12 +29,12 @@ from spendstate.streaming.jobs import StreamPaths
 
 
 def _decode_once(
-    spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None, redelivery_horizon: str | None
+    spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None
 ) -> None:
     """Bring the decoded table up to date with the topic."""
     jobs.run_to_end(
         lambda: jobs.start_decoded_table(
-            jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths, redelivery_horizon
+            jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths
         )
     )
 
@@ -57,7 +57,6 @@ def run_snapshot_job(
     topic_dir: str,
     paths: StreamPaths,
     files_per_trigger: int | None = 1,
-    redelivery_horizon: str | None = None,
     stop_after_batches: int | None = None,
 ) -> None:
     """Seed once from ``history``, then keep per-user totals over the topic.
@@ -71,7 +70,7 @@ def run_snapshot_job(
     stops early, leaving the rest to the next run from the checkpoint.
     """
     jobs.pin_seed(spark, seed_ops.seed_projection(history), paths.seed)
-    _decode_once(spark, topic_dir, paths, files_per_trigger, redelivery_horizon)
+    _decode_once(spark, topic_dir, paths, files_per_trigger)
 
     def start():
         seeds = spark.readStream.schema(STATE).parquet(paths.seed)
@@ -106,7 +105,6 @@ def run_lookup_job(
     topic_dir: str,
     paths: StreamPaths,
     files_per_trigger: int | None = 1,
-    redelivery_horizon: str | None = None,
 ) -> None:
     """Per-user totals over the topic, seeding unseen users from ``lookup_table``.
 
@@ -120,7 +118,7 @@ def run_lookup_job(
         "uid", F.col("total").alias("seed_total"), F.col("cnt").alias("seed_cnt")
     )
 
-    _decode_once(spark, topic_dir, paths, files_per_trigger, redelivery_horizon)
+    _decode_once(spark, topic_dir, paths, files_per_trigger)
 
     def start():
         txns = jobs.decoded_table_stream(spark, paths, files_per_trigger).join(seeds, "uid", "left")
@@ -144,7 +142,6 @@ def run_current_totals(
     paths: StreamPaths,
     seed_path: str | None = None,
     files_per_trigger: int | None = 1,
-    redelivery_horizon: str | None = None,
     quarantine: bool = False,
 ) -> None:
     """Maintain each changed user's current totals as a table, per micro-batch.
@@ -157,7 +154,7 @@ def run_current_totals(
 
     def start():
         decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
-        txns = jobs.accepted_once(decoded, redelivery_horizon).select(
+        txns = jobs.accepted_once(decoded).select(
             "uid", F.col("price").alias("amount"), F.lit(1).cast("bigint").alias("units"), F.lit(1).cast("bigint").alias("msgs")
         )
         if seed_path:
@@ -216,7 +213,6 @@ def run_live_refresh(
     topic_dir: str,
     paths: StreamPaths,
     files_per_trigger: int | None = 1,
-    redelivery_horizon: str | None = None,
 ) -> None:
     """Per-user totals seeded from a lookup table that changes during the run.
 
@@ -230,7 +226,7 @@ def run_live_refresh(
         decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
         changes = spark.readStream.schema(change_schema).option("maxFilesPerTrigger", 1).parquet(changes_dir)
         events = sm.seed_events(changes, event_time="exported_at", seq="batch_id").unionByName(
-            sm.message_events(jobs.accepted_once(decoded, redelivery_horizon))
+            sm.message_events(jobs.accepted_once(decoded))
         )
         return jobs.start_state_query(events, paths)
 

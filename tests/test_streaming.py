@@ -161,11 +161,12 @@ def test_failed_lookup_fails_the_batch_and_is_replayed(spark, scratch):
     assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
 
 
-def test_bounded_redelivery_memory_gives_the_same_totals(spark, scratch):
+def test_messages_delivered_long_after_publication_count(spark, scratch):
     paths = StreamPaths(scratch)
     topic = f"{scratch}/topic"
-    publish_segments(_messages(spark, BATCH_1), topic, 1)
     publish_segments(_messages(spark, BATCH_2), topic, 1)
-    ltv.run_snapshot_job(spark, _history(spark, HISTORY_ROWS), topic, paths, redelivery_horizon="7 days")
+    late = _messages(spark, BATCH_1).withColumn("publish_time", F.expr("publish_time - interval 30 days"))
+    publish_segments(late, topic, 1)
+    ltv.run_snapshot_job(spark, _history(spark, HISTORY_ROWS), topic, paths)
     final = {r.uid: (round(r.total, 6), r.cnt) for r in jobs.final_states(jobs.read_changelog(spark, paths)).collect()}
     assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
