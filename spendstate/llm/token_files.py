@@ -90,7 +90,9 @@ def encode_blocks(ids: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], li
 
 def _selectors(grid: np.ndarray, n_blocks: int) -> np.ndarray:
     """For each position the selector that packs the most ids from there on."""
-    bits = np.frexp(grid.astype(np.float64))[1].astype(np.uint8).reshape(-1, BLOCK)[:n_blocks]
+    # An id's bit length is the exponent of the same number as a double.
+    exponent = (grid.astype(np.float64).view(np.int64) >> 52) - 1022
+    bits = np.maximum(exponent, 0).astype(np.uint8).reshape(-1, BLOCK)[:n_blocks]
     selector = np.full(bits.shape, ESCAPE, dtype=np.uint8)
     widest, ahead = bits, 1  # widest id among the next ``ahead`` of the same block
     for count in sorted(COUNTS.tolist())[1:]:
@@ -187,10 +189,12 @@ class WordwiseTokenizer:
 
     def _split(self, text: str) -> list[str] | None:
         """Words whose ids, in order, are the text's; None if it has no such cuts."""
-        if "\0" in text or UNCUTTABLE.search(text):
+        if "\0" in text:
             return None
         if not TWO_SPACES.search(text):
             text = text.replace("\n", "\0\n\0")
+        elif UNCUTTABLE.search(text):
+            return None
         return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
