@@ -8,11 +8,14 @@ below ``spark.checkpoint.dir`` and returns what its stream wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstate.config import new_run_dir, parallelism
 from spendstate.functions.messages import encode_transaction
+from spendstate.operators import lookup as lookup_ops
 from spendstate.operators.seeds import seed_projection
 from spendstate.plans.common import decoded_topic, open_tables
 from spendstate.schemas import MESSAGES
@@ -98,7 +101,7 @@ def lookup_ltv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, paths, topic = _deploy(spark, tables_dir, "lookup-ltv")
     store = LookupStore(f"{paths.root}/lookup")
     version = ltv.bootstrap_lookup(spark, tables.history(), tables.lookup(), store)
-    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths, _files_per_trigger(spark))
+    ltv.run_lookup_job(spark, lambda: store.read(spark, version), topic, paths, _files_per_trigger(spark))
     return jobs.final_states(_changelog(spark, paths))
 
 
@@ -107,14 +110,14 @@ def bootstrap_then_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, paths, topic = _deploy(spark, tables_dir, "bootstrap-stream")
     store = LookupStore(f"{paths.root}/lookup")
     version = ltv.bootstrap_lookup(spark, tables.history(), tables.lookup(), store)
-    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths, _files_per_trigger(spark))
+    ltv.run_lookup_job(spark, lambda: store.read(spark, version), topic, paths, _files_per_trigger(spark))
     return store.read(spark, version)
 
 
 def stream_totals_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message running totals, seeded from the lookup table on first sight."""
     tables, paths, topic = _deploy(spark, tables_dir, "totals-lookup")
-    ltv.run_lookup_job(spark, tables.lookup(), topic, paths, _files_per_trigger(spark))
+    ltv.run_lookup_job(spark, tables.lookup, topic, paths, _files_per_trigger(spark))
     return _changelog(spark, paths).select("message_id", "uid", "total", "cnt", "origin")
 
 
@@ -141,20 +144,53 @@ def archive_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.read_current_totals(spark, paths)
 
 
+# Messages published before this instant are in the topic when a live run starts.
+LOOKUP_REFRESHED_AT = dt.datetime(2026, 1, 8, tzinfo=dt.timezone.utc)
+
+
+def _run_while_lookup_changes(spark: SparkSession, tables: Tables, store: LookupStore, paths: StreamPaths) -> None:
+    """Follow the topic while the lookup table is upserted and messages are published.
+
+    The exported batches are applied to the table once the messages published so
+    far are processed; the other messages are published after that.
+    """
+    files = _files_per_trigger(spark)
+    topic = f"{paths.root}/topic"
+    early = F.col("publish_time") < F.lit(LOOKUP_REFRESHED_AT)
+    _publish(spark, tables.messages().where(early), topic)
+    run = ltv.follow_topic(spark, lambda: read_topic(spark, topic, files), lambda: store.current(spark), paths)
+    try:
+        run.catch_up()
+        refreshed, quarantine = lookup_ops.replay_batches(store.current(spark), tables.lookup_batches())
+        quarantine.write.parquet(f"{paths.root}/lookup_quarantine")
+        store.write_version(refreshed)
+        _publish(spark, tables.messages().where(~early), topic)
+        run.catch_up()
+    finally:
+        run.stop()
+
+
 def lookup_live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message totals seeded from a lookup table upserted while the stream runs."""
-    tables, paths, topic = _deploy(spark, tables_dir, "live-refresh")
-    changes = ltv.lookup_changes(tables.lookup(), tables.lookup_batches())
-    changes_dir = f"{paths.root}/lookup_changes"
-    (
-        changes.repartitionByRange(MIN_BATCHES, "batch_id")
-        .sortWithinPartitions("batch_id")
-        .write.parquet(changes_dir)
-    )
-    ltv.run_live_refresh(spark, changes_dir, topic, paths, _files_per_trigger(spark))
+    tables, paths = open_tables(spark, tables_dir), StreamPaths(new_run_dir(spark, "live-refresh"))
+    store = LookupStore(f"{paths.root}/lookup")
+    store.write_version(tables.lookup())
+    _run_while_lookup_changes(spark, tables, store, paths)
     return _changelog(spark, paths).select("message_id", "uid", "total", "cnt", "origin")
 
 
+def continuous_ltv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One live run seeded from archive totals, then from the refreshed lookup table.
+
+    Returns the state of every user with an accepted message.
+    """
+    tables, paths = open_tables(spark, tables_dir), StreamPaths(new_run_dir(spark, "continuous-ltv"))
+    store = LookupStore(f"{paths.root}/lookup")
+    ltv.bootstrap_lookup(spark, tables.history(), tables.lookup(), store)
+    _run_while_lookup_changes(spark, tables, store, paths)
+    return jobs.final_states(_changelog(spark, paths))
+
+
 def republish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages forwarded once each as compact JSON, exactly once."""
     tables, paths, topic = _deploy(spark, tables_dir, "republish")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +15,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a batch write to ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.format("text").load(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def _check_declared(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail unless the stored columns carry exactly the declared types.
 

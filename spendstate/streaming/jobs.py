@@ -1,6 +1,6 @@
-"""Streaming jobs: wiring sources, the state machine and exactly-once outputs.
+"""Streaming jobs: wiring sources, running totals and exactly-once outputs.
 
-Outputs of the stateful queries are written from ``foreachBatch`` into folders
+State changes are written from ``foreachBatch`` into folders
 keyed by micro-batch id and overwritten on replay, so at-least-once batch
 delivery still leaves exactly one copy of every row. Stateless outputs use the
 file sink, whose own commit log makes them exactly-once.
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spendstate.config import parallelism
 from spendstate.functions.messages import encode_transaction
 from spendstate.operators import messages as msg_ops
+from spendstate.sources.tables import committed
 from spendstate.sources.topic import read_topic
-from spendstate.streaming import state as sm
+from spendstate.streaming.state import advance, latest_states
 
 
 @dataclass
@@ -42,6 +43,10 @@ class StreamPaths:
     def changelog(self) -> str:
         return f"{self.root}/state_changelog"
 
+    @property
+    def states(self) -> str:
+        return f"{self.root}/user_states"
+
     @property
     def republished(self) -> str:
         return f"{self.root}/republished"
@@ -59,6 +64,10 @@ class StreamPaths:
         return f"{self.root}/decoded_messages"
 
 
+# Triggers: drain what the source holds and end, or follow it until stopped.
+TO_THE_END = {"availableNow": True}
+FOLLOW = {"processingTime": "1 second"}
+
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -89,15 +98,6 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
             spark.conf.set(key, value)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a batch write to ``path`` finished (its success marker exists)."""
-    try:
-        spark.read.format("text").load(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
 def pin_seed(spark: SparkSession, seed: DataFrame, path: str) -> bool:
     """Write the seed once; a restart finds it committed and keeps it.
 
@@ -137,28 +137,28 @@ def start_rejects(decoded: DataFrame, paths: StreamPaths, name: str = "rejects")
     )
 
 
-def write_changelog(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer of the state changelog, idempotent per batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("message_id", "uid", "transaction_id", "total", "cnt", "origin").write.mode(
-            "overwrite"
-        ).parquet(f"{paths.changelog}/batch_id={batch_id}")
+def start_state_query(
+    messages: DataFrame,
+    seeds: Callable[[], DataFrame],
+    paths: StreamPaths,
+    name: str = "totals",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Advance every user's state by each micro-batch and append the changelog.
 
-    return write
+    ``messages`` holds each accepted message once. ``seeds`` is called in every
+    micro-batch and returns the table that users seen for the first time start from.
+    """
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        advance(batch, batch_id, seeds(), paths.changelog, paths.states)
 
-def start_state_query(events: DataFrame, paths: StreamPaths, name: str = "totals") -> StreamingQuery:
-    """Run the state machine and append its changelog per micro-batch."""
-    with state_partitions(events.sparkSession):
-        return (
-            sm.running_state(events)
-            .writeStream.foreachBatch(write_changelog(paths))
-            .option("checkpointLocation", paths.checkpoint(name))
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
+    return (
+        messages.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", paths.checkpoint(name))
+        .trigger(**(trigger or TO_THE_END))
+        .start()
+    )
 
 
 # The decoded table: accepted messages once per id, and every rejected delivery.
@@ -169,7 +169,7 @@ DECODED_SCHEMA = (
 
 
 def start_decoded_table(
-    decoded: DataFrame, paths: StreamPaths, name: str = "decoded"
+    decoded: DataFrame, paths: StreamPaths, name: str = "decoded", trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode the topic once into a table: accepted messages and rejects.
 
@@ -197,7 +197,7 @@ def start_decoded_table(
             .writeStream.format("parquet")
             .option("checkpointLocation", paths.checkpoint(name))
             .outputMode("append")
-            .trigger(availableNow=True)
+            .trigger(**(trigger or TO_THE_END))
             .start(paths.decoded)
         )
 
@@ -216,17 +216,70 @@ def read_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return table.where(F.col("reason").isNotNull()).select("message_id", "value", "reason")
 
 
-def start_republish(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None, name: str = "republish") -> StreamingQuery:
-    """Republish each accepted message once as compact JSON, exactly once."""
-    return (
+def start_republish(
+    spark: SparkSession,
+    paths: StreamPaths,
+    files_per_trigger: int | None = None,
+    name: str = "republish",
+    trigger: dict | None = None,
+    broker: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Republish each accepted message once as compact JSON.
+
+    Messages go to the folder ``paths.republished``, exactly once, or with
+    ``broker`` (options of Spark's Kafka sink, the topic included) to a broker,
+    which may see a message again after a failure.
+    """
+    writer = (
         decoded_table_stream(spark, paths, files_per_trigger)
         .select(encode_transaction().alias("value"))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint(name))
+        .writeStream.option("checkpointLocation", paths.checkpoint(name))
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(paths.republished)
+        .trigger(**(trigger or TO_THE_END))
     )
+    if broker:
+        return writer.format("kafka").options(**broker).start()
+    return writer.format("parquet").start(paths.republished)
+
+
+class LiveRun:
+    """Queries that follow a topic until ``stop``, each started again if it fails.
+
+    ``starts`` begin the queries from their checkpoints, in the order in which they
+    depend on each other's output.
+    """
+
+    def __init__(self, starts: list[Callable[[], StreamingQuery]], attempts: int = 3):
+        self.starts = starts
+        self.attempts = attempts
+        self.queries: dict[int, StreamingQuery] = {}
+
+    def catch_up(self) -> None:
+        """Return once everything published before this call has been applied.
+
+        A failed micro-batch is replayed; the error is raised after ``attempts``.
+        """
+        for place, start in enumerate(self.starts):
+            for attempt in range(1, self.attempts + 1):
+                if place not in self.queries or not self.queries[place].isActive:
+                    self.queries[place] = start()
+                try:
+                    self.queries[place].processAllAvailable()
+                    break
+                except StreamingQueryException:
+                    if attempt == self.attempts:
+                        raise
+
+    def follow(self, check_every: float = 10.0) -> None:
+        """Keep the queries running without end, restarting those that fail."""
+        while True:
+            self.catch_up()
+            time.sleep(check_every)
+
+    def stop(self) -> None:
+        """Stop all queries; a later run goes on from their checkpoints."""
+        for query in self.queries.values():
+            query.stop()
 
 
 def run_to_end(start: Callable[[], StreamingQuery], attempts: int = 3) -> StreamingQuery:
@@ -263,11 +316,5 @@ def read_changelog(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def final_states(changelog: DataFrame) -> DataFrame:
-    """Each user's last state in a changelog: the row with the highest count.
-
-    Counts rise by one per message, so the maximum identifies the last update
-    whatever order the rows were written in; combined map-side per task.
-    """
-    return changelog.groupBy("uid").agg(
-        F.max_by("total", "cnt").alias("total"), F.max("cnt").alias("cnt")
-    )
+    """Each user's last state in a changelog."""
+    return latest_states(changelog)

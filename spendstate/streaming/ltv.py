@@ -1,31 +1,29 @@
 """The lifetime-value streaming jobs, as functions of inputs and folders.
 
 * ``run_snapshot_job`` -- seed from an archive snapshot pinned at first launch,
-  bootstrapped into the keyed state as a stream of seed rows (no per-batch join
-  with the seed table), then per-message running totals.
+  then per-message running totals.
 * ``bootstrap_lookup`` and ``run_lookup_job`` -- upsert archive totals into the
-  lookup table first, then seed each user from that table when first seen (a
-  stream-static join).
+  lookup table first, then seed each user from that table when first seen.
+* ``follow_topic`` -- the same over a live topic, without end, reading the lookup
+  table anew in every micro-batch.
 * ``run_current_totals`` -- a JVM-side streaming aggregate of seed plus
   messages, writing each micro-batch's changed users.
-* ``run_live_refresh`` -- lookup changes and messages as one keyed stream, so a
-  change is seen in the micro-batch it lands in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstate.functions.numbers import conform
 from spendstate.operators import lookup as lookup_ops
+from spendstate.operators import messages as msg_ops
 from spendstate.operators import seeds as seed_ops
-from spendstate.operators import totals as total_ops
 from spendstate.schemas import STATE
 from spendstate.sources.lookup_store import LookupStore
 from spendstate.streaming import jobs
-from spendstate.streaming import state as sm
-from spendstate.streaming.jobs import StreamPaths
+from spendstate.streaming.jobs import LiveRun, StreamPaths
 
 
 def _decode_once(
@@ -73,10 +71,8 @@ def run_snapshot_job(
     _decode_once(spark, topic_dir, paths, files_per_trigger)
 
     def start():
-        seeds = spark.readStream.schema(STATE).parquet(paths.seed)
         messages = jobs.decoded_table_stream(spark, paths, files_per_trigger)
-        events = sm.seed_events(seeds).unionByName(sm.message_events(messages))
-        return jobs.start_state_query(events, paths)
+        return jobs.start_state_query(messages, lambda: spark.read.schema(STATE).parquet(paths.seed), paths)
 
     if stop_after_batches is not None:
         jobs.stop_after(start(), stop_after_batches)
@@ -101,32 +97,57 @@ def bootstrap_lookup(spark: SparkSession, history: DataFrame, lookup: DataFrame,
 
 def run_lookup_job(
     spark: SparkSession,
-    lookup_table: DataFrame,
+    lookup: Callable[[], DataFrame],
     topic_dir: str,
     paths: StreamPaths,
     files_per_trigger: int | None = 1,
 ) -> None:
-    """Per-user totals over the topic, seeding unseen users from ``lookup_table``.
+    """Per-user totals over the topic, seeding unseen users from a lookup table.
 
-    Each micro-batch joins its messages with the table as it stands; a user
-    already in state ignores the joined seed. The planner broadcasts the table
-    only when its measured size allows. If the table cannot be read the batch
-    fails and is replayed from the checkpoint: no user ever starts at zero
+    ``lookup`` is called in every micro-batch and returns the table as it stands.
+    Only users without a state are looked up. If the table cannot be read the
+    batch fails and is replayed from the checkpoint: no user ever starts at zero
     because of a failed lookup.
     """
-    seeds = total_ops.lookup_seed(lookup_table).select(
-        "uid", F.col("total").alias("seed_total"), F.col("cnt").alias("seed_cnt")
-    )
-
     _decode_once(spark, topic_dir, paths, files_per_trigger)
 
     def start():
-        txns = jobs.decoded_table_stream(spark, paths, files_per_trigger).join(seeds, "uid", "left")
-        return jobs.start_state_query(sm.message_events(txns, with_seed=True), paths)
+        return jobs.start_state_query(jobs.decoded_table_stream(spark, paths, files_per_trigger), lookup, paths)
 
     _with_republish(spark, paths, files_per_trigger, start)
 
 
+def follow_topic(
+    spark: SparkSession,
+    topic: Callable[[], DataFrame],
+    lookup: Callable[[], DataFrame],
+    paths: StreamPaths,
+    files_per_trigger: int | None = None,
+    broker: dict[str, str] | None = None,
+) -> LiveRun:
+    """Keep per-user totals over a live topic until the returned run is stopped.
+
+    ``topic`` returns a streaming DataFrame with the columns of
+    ``schemas.MESSAGES``: a folder (``sources.topic.read_topic``) or a broker
+    (``from_kafka_records`` over Spark's Kafka source). ``lookup`` is as in
+    ``run_lookup_job``, so changes of the table during the run reach every user
+    seen later. Accepted messages are republished to a folder, or to the
+    ``broker`` whose Kafka sink options are given.
+    """
+
+    def decode():
+        return jobs.start_decoded_table(msg_ops.decode_messages(topic()), paths, trigger=jobs.FOLLOW)
+
+    def total():
+        messages = jobs.decoded_table_stream(spark, paths, files_per_trigger)
+        return jobs.start_state_query(messages, lookup, paths, trigger=jobs.FOLLOW)
+
+    def republish():
+        return jobs.start_republish(spark, paths, files_per_trigger, trigger=jobs.FOLLOW, broker=broker)
+
+    return LiveRun([decode, total, republish])
+
+
 def _write_changed_users(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("msgs") > 0).select("uid", "total", "cnt").write.mode("overwrite").parquet(
@@ -190,44 +211,3 @@ def read_current_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return rows.groupBy("uid").agg(F.max_by(F.struct("total", "cnt"), "batch_id").alias("_s")).select(
         "uid", "_s.total", F.col("_s.cnt").cast("bigint").alias("cnt")
     )
-
-
-def lookup_changes(lookup_table: DataFrame, batches: DataFrame) -> DataFrame:
-    """The lookup table's rows followed by conformed exported rows, as seed changes.
-
-    Base rows come first (no export time, sequence -1); exported rows carry
-    their export time and batch id. Unconvertible and keyless rows are left out
-    (see ``conform`` for their quarantine).
-    """
-    valid, _ = conform(batches)
-    base = lookup_table.select(
-        "uid", "total", "cnt", F.lit(None).cast("timestamp").alias("exported_at"), F.lit(-1).cast("bigint").alias("batch_id")
-    )
-    exported = valid.where(F.col("uid").isNotNull()).select("uid", "total", "cnt", "exported_at", "batch_id")
-    return base.unionByName(exported)
-
-
-def run_live_refresh(
-    spark: SparkSession,
-    changes_dir: str,
-    topic_dir: str,
-    paths: StreamPaths,
-    files_per_trigger: int | None = 1,
-) -> None:
-    """Per-user totals seeded from a lookup table that changes during the run.
-
-    Lookup changes stream in beside the messages and reach the same keyed
-    state: until a user's first message the latest change is its pending seed,
-    afterwards changes no longer affect it.
-    """
-    change_schema = "uid string, total double, cnt bigint, exported_at timestamp, batch_id bigint"
-
-    def start():
-        decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
-        changes = spark.readStream.schema(change_schema).option("maxFilesPerTrigger", 1).parquet(changes_dir)
-        events = sm.seed_events(changes, event_time="exported_at", seq="batch_id").unionByName(
-            sm.message_events(jobs.accepted_once(decoded))
-        )
-        return jobs.start_state_query(events, paths)
-
-    jobs.run_to_end(start)

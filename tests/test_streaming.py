@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from spendstate.plans import ltv_reports
 from spendstate.schemas import HISTORY, MESSAGES
 from spendstate.sources.lookup_store import LookupStore
-from spendstate.sources.topic import publish_segments
+from spendstate.sources.topic import publish_segments, read_topic
 from spendstate.streaming import jobs, ltv
 from spendstate.streaming.jobs import StreamPaths
+from spendstate.streaming.state import MERGE_EVERY, advance
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -80,7 +81,7 @@ def test_lookup_job_seeds_from_upserted_table(spark, scratch):
     version = ltv.bootstrap_lookup(spark, _history(spark, HISTORY_ROWS), table, store)
     upserted = {r.uid: (r.total, r.cnt) for r in store.read(spark, version).collect()}
     assert upserted == {"a": (30.0, 2), "z": (5.0, 1), "n": (0.0, 1), "b": (None, None), "q": (1.0, 1)}
-    ltv.run_lookup_job(spark, store.read(spark, version), topic, paths)
+    ltv.run_lookup_job(spark, lambda: store.read(spark, version), topic, paths)
     final = {r.uid: (round(r.total, 6), r.cnt) for r in jobs.final_states(jobs.read_changelog(spark, paths)).collect()}
     assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
 
@@ -110,31 +111,54 @@ def test_state_changelog_has_one_row_per_message_after_restart(spark, data_dir):
     assert laws.where(F.col("hi") - F.col("lo") + 1 != F.col("k")).count() == 0
 
 
-def test_live_refresh_sees_changes_until_first_message(spark, scratch):
+def test_live_run_sees_lookup_changes_until_first_message(spark, scratch):
     paths = StreamPaths(scratch)
-    topic, changes_dir = f"{scratch}/topic", f"{scratch}/changes"
-    change_schema = "uid string, total double, cnt bigint, exported_at timestamp, batch_id bigint"
-    hour = dt.timedelta(hours=1)
-    # Made-up lookup changes and messages, one change file and one topic segment per micro-batch.
-    first_changes = [("a", 1.0, 1, None, -1), ("c", 2.0, 2, T0 - hour, 1), ("c", 3.0, 3, T0 - hour, 1)]
-    later_changes = [("c", 100.0, 100, T0 + 2 * hour, 2), ("d", 7.0, 7, T0 + 2 * hour, 2)]
-    spark.createDataFrame(first_changes, change_schema).coalesce(1).write.mode("append").parquet(changes_dir)
-    spark.createDataFrame(later_changes, change_schema).coalesce(1).write.mode("append").parquet(changes_dir)
-
-    def message(mid, uid, price, at):
-        value = json.dumps({"uid": uid, "item": "i", "price": price, "transaction_id": mid, "transaction_ts": 0})
-        return (mid, T0 + at, "sub", {}, value)
-
-    publish_segments(spark.createDataFrame([message("m1", "c", 1.0, 0 * hour), message("m2", "a", 1.0, 0 * hour)], MESSAGES), topic, 1)
-    publish_segments(spark.createDataFrame([message("m3", "c", 1.0, 3 * hour), message("m4", "d", 1.0, hour)], MESSAGES), topic, 1)
-    ltv.run_live_refresh(spark, changes_dir, topic, paths)
+    topic = f"{scratch}/topic"
+    schema = "uid string, total double, cnt bigint"
+    store = LookupStore(f"{scratch}/lookup")
+    # Made-up lookup versions and messages.
+    store.write_version(spark.createDataFrame([("a", 1.0, 1), ("c", 3.0, 3)], schema))
+    publish_segments(_messages(spark, [("m1", "c", 1.0, "t1", 1), ("m2", "a", 1.0, "t2", 2), ("m5", "e", 1.0, "t5", 2)]), topic, 1)
+    run = ltv.follow_topic(spark, lambda: read_topic(spark, topic), lambda: store.current(spark), paths)
+    try:
+        run.catch_up()
+        assert jobs.read_changelog(spark, paths).count() == 3
+        # Another process writes the next version while the run goes on.
+        LookupStore(f"{scratch}/lookup").write_version(
+            spark.createDataFrame([("a", 1.0, 1), ("c", 100.0, 100), ("d", 7.0, 7)], schema), 2
+        )
+        publish_segments(_messages(spark, [("m3", "c", 1.0, "t3", 3), ("m4", "d", 1.0, "t4", 4)]), topic, 1)
+        run.catch_up()
+    finally:
+        run.stop()
+    # Stopped and started again, the run goes on where it was.
+    publish_segments(_messages(spark, [("m6", "d", 2.0, "t6", 5), ("m4", "d", 1.0, "t4", 4)]), topic, 1)
+    run.catch_up()
+    run.stop()
     got = {r.message_id: (r.total, r.cnt, r.origin) for r in jobs.read_changelog(spark, paths).collect()}
     assert got == {
-        "m1": (4.0, 4, "seed"),     # the later of two equal-time changes wins (larger count)
-        "m2": (2.0, 2, "seed"),     # seeded from the table's base row
+        "m1": (4.0, 4, "seed"),
+        "m2": (2.0, 2, "seed"),
+        "m5": (1.0, 1, "new"),
         "m3": (5.0, 5, "state"),    # a change after the user's first message is ignored
-        "m4": (1.0, 1, "new"),      # the change for d lands after d's first message
+        "m4": (8.0, 8, "seed"),     # a user added during the run
+        "m6": (10.0, 9, "state"),
     }
+    assert jobs.read_changelog(spark, paths).count() == spark.read.parquet(paths.republished).count() == 6
+
+
+def test_states_survive_merges_and_replays(spark, scratch):
+    changelog, states = f"{scratch}/changelog", f"{scratch}/states"
+    seeds = spark.createDataFrame([("a", 10.0, 2)], "uid string, total double, cnt bigint")
+    schema = "uid string, message_id string, publish_time timestamp, transaction_id string, price double"
+    for number in range(MERGE_EVERY + 2):
+        batch = spark.createDataFrame([("a", f"m{number}", T0, "t", 1.0)], schema)
+        advance(batch, number, seeds, changelog, states)
+    advance(batch, number, seeds, changelog, states)
+    rows = spark.read.parquet(changelog)
+    assert sorted(r.cnt for r in rows.collect()) == list(range(3, MERGE_EVERY + 5))
+    last = jobs.final_states(rows).first()
+    assert (last.total, last.cnt) == (10.0 + MERGE_EVERY + 2, MERGE_EVERY + 4)
 
 
 def test_failed_lookup_fails_the_batch_and_is_replayed(spark, scratch):
@@ -155,7 +179,7 @@ def test_failed_lookup_fails_the_batch_and_is_replayed(spark, scratch):
         yield from batches
 
     flaky = spark.read.parquet(f"{scratch}/lookup").mapInPandas(unavailable_once, table.schema)
-    ltv.run_lookup_job(spark, flaky, topic, paths)
+    ltv.run_lookup_job(spark, lambda: flaky, topic, paths)
     assert os.path.exists(marker)
     final = {r.uid: (round(r.total, 6), r.cnt) for r in jobs.final_states(jobs.read_changelog(spark, paths)).collect()}
     assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
