@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,3 +72,28 @@ def hourly_active_users(transactions: DataFrame, rsd: float = 0.01) -> DataFrame
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("uid", rsd).alias("users_approx"),
     )
+
+
+def lag_summary(messages: DataFrame, batch_id: int, processed_at: dt.datetime) -> DataFrame:
+    """One row on a micro-batch: waiting times and lateness of its messages.
+
+    Lag is ``processed_at`` minus publish time, lateness publish time minus event
+    time, both in milliseconds. A lateness outside the 64-bit range counts as the
+    nearest bound.
+    """
+    at = F.lit(processed_at.replace(microsecond=processed_at.microsecond // 1000 * 1000)).cast("timestamp")
+    published = F.unix_millis("publish_time")
+    bound = F.when(F.col("transaction_ts") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    measured = messages.select(
+        (F.unix_millis(at) - published).alias("lag"),
+        F.coalesce(F.try_subtract(published, F.col("transaction_ts")), bound).alias("lateness"),
+    )
+    return measured.agg(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        at.alias("processed_at"),
+        F.count(F.lit(1)).alias("messages"),
+        F.max("lag").alias("max_lag_ms"),
+        F.avg("lag").alias("mean_lag_ms"),
+        F.max("lateness").alias("max_lateness_ms"),
+        F.avg(F.col("lateness").cast("double")).alias("mean_lateness_ms"),
+    )

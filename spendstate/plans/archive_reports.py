@@ -12,11 +12,20 @@ from spendstate.operators import messages as msg_ops
 from spendstate.operators import seeds as seed_ops
 from spendstate.plans.common import archive_seed, decoded_topic, open_tables
 from spendstate.sources import lookup_store
+from spendstate.sources.tables import read_history
+from spendstate.streaming.archive import ARCHIVE_COLUMNS, compact_archive
 
 
 def history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive as stored, read with its declared schema (mismatches fail)."""
-    return open_tables(spark, tables_dir).history()
+    """The archive as stored; a file of other column types fails the read."""
+    return read_history(spark, open_tables(spark, tables_dir).path("txn_history"), every_file=True)
+
+
+def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive rewritten in few large files, without exact repeats."""
+    folder = f"{new_run_dir(spark, 'archive-compaction')}/archive"
+    compact_archive(open_tables(spark, tables_dir).history(), folder)
+    return read_history(spark, folder).select(*ARCHIVE_COLUMNS)
 
 
 def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendstate.config import new_run_dir
 from spendstate.functions.messages import encode_state
 from spendstate.functions.times import wall_clock_as_utc
-from spendstate.operators import running
+from spendstate.operators import cohorts, running
 from spendstate.operators import seeds as seed_ops
 from spendstate.operators import totals as total_ops
 from spendstate.plans import common
@@ -112,6 +112,18 @@ def ltv_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_ops.total_quantiles(current_totals(spark, tables_dir))
 
 
+def cohort_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How lifetime value grows with customer age, by month of first transaction.
+
+    Archived transactions count in the month of their event, live ones in the
+    month they were published.
+    """
+    tables = open_tables(spark, tables_dir)
+    archived = seed_ops.drop_null_keys(tables.history()).select("uid", "price", F.to_date("transaction_ts").alias("day"))
+    live = live_transactions(tables, ["message_id", "uid", "price", "publish_time"])
+    return cohorts.cohort_values(archived.unionByName(live.select("uid", "price", F.to_date("publish_time").alias("day"))))
+
+
 # The shared events table as transactions: split instant between seed and live
 # events, and the user-id moduli that leave some users without seed or live rows.
 EVENTS_SPLIT = dt.datetime(2024, 1, 16, tzinfo=dt.timezone.utc)
@@ -125,16 +137,17 @@ def events_running_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     Events map to transactions (``uid_<user_id>``, value as price, event id as
     transaction id, wall-clock time read as UTC). Events before the split seed
     users whose id is not a multiple of 5; events from the split on, of users
-    whose id is not a multiple of 7, are live. Totals are rounded to cents.
+    whose id is not a multiple of 7, are live. A null value counts as zero, events
+    without a user or time are left out, and totals are rounded to cents.
     """
     tables = open_tables(spark, tables_dir)
     events = tables.events().select(
         "user_id",
         F.concat(F.lit("uid_"), F.col("user_id").cast("string")).alias("uid"),
-        F.col("value").alias("price"),
+        F.coalesce("value", F.lit(0.0)).alias("price"),
         F.col("event_id").cast("string").alias("transaction_id"),
         wall_clock_as_utc("ts").alias("event_time"),
-    )
+    ).where("user_id is not null and event_time is not null")
     split = F.lit(EVENTS_SPLIT).cast("timestamp")
     history = events.where((F.col("event_time") < split) & (F.col("user_id") % EVENTS_SEED_MODULUS != 0))
     seed = history.groupBy("uid").agg(
@@ -142,13 +155,11 @@ def events_running_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     live = events.where((F.col("event_time") >= split) & (F.col("user_id") % EVENTS_LIVE_MODULUS != 0))
     result = running.running_totals(
-        running.seed_rows(seed.where(F.col("uid").isNotNull())),
+        running.seed_rows(seed),
         running.transaction_rows(live.select("uid", "price", "transaction_id", "event_time")),
-        ["event_time", "transaction_id"],
+        ["event_time", "transaction_id", "price"],
     )
-    # As in SQL, the sum of a user's live prices is null until one is present.
-    total = F.when(F.col("priced") > 0, F.round("total", 2))
-    return result.select("uid", "transaction_id", total.alias("total"), "cnt")
+    return result.select("uid", "transaction_id", F.round("total", 2).alias("total"), "cnt")
 
 
 def reseed_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

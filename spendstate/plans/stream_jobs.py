@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from spendstate.config import new_run_dir, parallelism
 from spendstate.functions.messages import encode_transaction
 from spendstate.operators import lookup as lookup_ops
+from spendstate.operators.metrics import lag_summary
 from spendstate.operators.seeds import seed_projection
 from spendstate.plans.common import decoded_topic, open_tables
-from spendstate.schemas import MESSAGES
+from spendstate.schemas import MESSAGES, STATE
 from spendstate.sources.lookup_store import LookupStore
 from spendstate.sources.tables import Tables, read_history
 from spendstate.sources.topic import message_sink as write_messages
@@ -144,8 +145,9 @@ def archive_replay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.read_current_totals(spark, paths)
 
 
-# Messages published before this instant are in the topic when a live run starts.
-LOOKUP_REFRESHED_AT = dt.datetime(2026, 1, 8, tzinfo=dt.timezone.utc)
+# Messages published before this instant are in the topic when a live run starts,
+# and in the archive when a lost run is launched again.
+HALFWAY = dt.datetime(2026, 1, 8, tzinfo=dt.timezone.utc)
 
 
 def _run_while_lookup_changes(spark: SparkSession, tables: Tables, store: LookupStore, paths: StreamPaths) -> None:
@@ -156,7 +158,7 @@ def _run_while_lookup_changes(spark: SparkSession, tables: Tables, store: Lookup
     """
     files = _files_per_trigger(spark)
     topic = f"{paths.root}/topic"
-    early = F.col("publish_time") < F.lit(LOOKUP_REFRESHED_AT)
+    early = F.col("publish_time") < F.lit(HALFWAY)
     _publish(spark, tables.messages().where(early), topic)
     run = ltv.follow_topic(spark, lambda: read_topic(spark, topic, files), lambda: store.current(spark), paths)
     try:
@@ -191,6 +193,49 @@ def continuous_ltv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.final_states(_changelog(spark, paths))
 
 
+def relaunch_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of a run that lost its checkpoint and starts from the archive.
+
+    The archive holds the live messages published before ``HALFWAY``
+    already; they are part of the seed and skipped in the topic.
+    """
+    tables, paths, topic = _deploy(spark, tables_dir, "relaunch")
+    archive = f"{paths.root}/archive"
+    tables.history().write.parquet(archive)
+    landed = archive_rows(decoded_topic(tables)).where(F.col("publish_time") < F.lit(HALFWAY))
+    landed.write.mode("append").parquet(archive)
+    ltv.run_snapshot_job(
+        spark, read_history(spark, archive), topic, paths, _files_per_trigger(spark), skip_archived=True
+    )
+    # A user's last state has the highest count, its seed included.
+    seeds = spark.read.schema(STATE).parquet(paths.seed)
+    return jobs.final_states(seeds.unionByName(_changelog(spark, paths).select("uid", "total", "cnt")))
+
+
+def stream_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each micro-batch's messages had waited, and how late their events were."""
+    tables, paths, topic = _deploy(spark, tables_dir, "stream-lag")
+    out = f"{paths.root}/lags"
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        lag_summary(batch, batch_id, dt.datetime.now(dt.timezone.utc)).write.mode("overwrite").parquet(
+            f"{out}/batch-{batch_id}"
+        )
+
+    def start():
+        with jobs.state_partitions(spark):
+            return (
+                jobs.accepted_once(jobs.decoded_stream(spark, topic, _files_per_trigger(spark)))
+                .writeStream.foreachBatch(measure)
+                .option("checkpointLocation", paths.checkpoint("lags"))
+                .trigger(availableNow=True)
+                .start()
+            )
+
+    jobs.run_to_end(start)
+    return spark.read.parquet(f"{out}/batch-*")
+
+
 def republish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages forwarded once each as compact JSON, exactly once."""
     tables, paths, topic = _deploy(spark, tables_dir, "republish")

@@ -24,14 +24,16 @@ def committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _check_declared(spark: SparkSession, path: str, declared: StructType) -> None:
+def _check_declared(spark: SparkSession, path: str, declared: StructType, every_file: bool) -> None:
     """Fail unless the stored columns carry exactly the declared types.
 
     Parquet readers fill a missing column with nulls and some type changes are
     silently widened; an archive read must fail instead. Only the file footers
-    are read.
+    are read: one file's, or with ``every_file`` all of them in a Spark job, which
+    fails if two files give a column different types.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    files = spark.read.option("mergeSchema", every_file).parquet(path)
+    stored = {f.name: f.dataType for f in files.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -45,10 +47,10 @@ def _check_declared(spark: SparkSession, path: str, declared: StructType) -> Non
         raise ValueError(f"{path} does not match its declared schema: {problems}")
 
 
-def read_history(spark: SparkSession, path: str, enforce: bool = True) -> DataFrame:
+def read_history(spark: SparkSession, path: str, enforce: bool = True, every_file: bool = False) -> DataFrame:
     """The transaction archive, with its ten declared columns and types."""
     if enforce:
-        _check_declared(spark, path, schemas.HISTORY)
+        _check_declared(spark, path, schemas.HISTORY, every_file)
     return spark.read.schema(schemas.HISTORY).parquet(path)
 
 

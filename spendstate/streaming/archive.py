@@ -46,3 +46,19 @@ def archive_rows(decoded: DataFrame, with_date: bool = False) -> DataFrame:
     if with_date:
         rows = rows.withColumn("publish_date", F.to_date("publish_time"))
     return rows
+
+
+def compact_archive(history: DataFrame, folder: str) -> None:
+    """Write ``history`` to the new ``folder`` without exact repeats, in large files.
+
+    Rows that are equal in all columns are kept once; nulls are equal, and so are
+    attributes with the same entries in any order. Files are partitioned by the UTC
+    date of publication. Adaptive execution merges small dates and splits large
+    ones, so that files get the session's advisory partition size. The old files
+    are left alone: readers switch to the new folder when it is complete.
+    """
+    entries = F.array_sort(F.map_entries("attributes"))
+    distinct = history.select(*ARCHIVE_COLUMNS).withColumn("attributes", entries).distinct()
+    rows = distinct.withColumn("attributes", F.map_from_entries("attributes"))
+    dated = rows.withColumn("publish_date", F.to_date("publish_time"))
+    dated.hint("rebalance", F.col("publish_date")).write.partitionBy("publish_date").parquet(folder)

@@ -27,14 +27,21 @@ from spendstate.streaming.jobs import LiveRun, StreamPaths
 
 
 def _decode_once(
-    spark: SparkSession, topic_dir: str, paths: StreamPaths, files_per_trigger: int | None
+    spark: SparkSession,
+    topic_dir: str,
+    paths: StreamPaths,
+    files_per_trigger: int | None,
+    skipped_ids: DataFrame | None = None,
 ) -> None:
-    """Bring the decoded table up to date with the topic."""
-    jobs.run_to_end(
-        lambda: jobs.start_decoded_table(
-            jobs.decoded_stream(spark, topic_dir, files_per_trigger), paths
-        )
-    )
+    """Bring the decoded table up to date with the topic, without ``skipped_ids``."""
+
+    def start():
+        decoded = jobs.decoded_stream(spark, topic_dir, files_per_trigger)
+        if skipped_ids is not None:
+            decoded = decoded.join(skipped_ids, "message_id", "left_anti")
+        return jobs.start_decoded_table(decoded, paths)
+
+    jobs.run_to_end(start)
 
 
 def _with_republish(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None, start_main) -> None:
@@ -56,6 +63,7 @@ def run_snapshot_job(
     paths: StreamPaths,
     files_per_trigger: int | None = 1,
     stop_after_batches: int | None = None,
+    skip_archived: bool = False,
 ) -> None:
     """Seed once from ``history``, then keep per-user totals over the topic.
 
@@ -65,10 +73,14 @@ def run_snapshot_job(
     micro-batch. The seed is computed and pinned only
     when ``paths`` holds no committed seed, so a restart (even after the archive
     grew) reuses the first launch's seed. With ``stop_after_batches`` the run
-    stops early, leaving the rest to the next run from the checkpoint.
+    stops early, leaving the rest to the next run from the checkpoint. With
+    ``skip_archived``, messages whose id is in ``history`` are not applied again:
+    a run without a checkpoint can then start from an archive that already holds
+    part of the topic.
     """
     jobs.pin_seed(spark, seed_ops.seed_projection(history), paths.seed)
-    _decode_once(spark, topic_dir, paths, files_per_trigger)
+    archived = history.select("message_id").where("message_id is not null").distinct() if skip_archived else None
+    _decode_once(spark, topic_dir, paths, files_per_trigger, archived)
 
     def start():
         messages = jobs.decoded_table_stream(spark, paths, files_per_trigger)
