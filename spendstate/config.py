@@ -27,7 +27,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def ship_code_with_tasks() -> None:
     """Send this package's Python functions to executors inside each task.
 
-    Functions given to ``mapInPandas`` and ``applyInPandasWithState`` are then
+    Functions given to ``mapInPandas`` and ``mapInArrow`` are then
     serialized by value, so executors need pandas and NumPy but not an
     installed copy of this package.
     """
