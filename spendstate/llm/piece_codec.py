@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding with an Aho-Corasick automaton.
 
-The automaton holds all pieces of a model. One pass over a text reports, at each
-position, every piece that ends there; each one relaxes the best score of that
-position. The best path back from the end is the encoding. Characters without a
-piece become byte pieces.
+The models are byte-pair models: encoding merges the adjacent pair with the best
+score again and again. The automaton holds all pieces of a model. One pass over a
+text reports, at each position, every piece that ends there. Exactly one of them
+ends the merged text up to that position: the one that merging would leave apart
+from the piece before it. The way back from the end is the encoding. Characters
+without a piece become byte pieces.
 """
 
 from __future__ import annotations
@@ -19,19 +21,25 @@ from spendstate.llm.columns import add_columns
 
 SPACE = "▁"
 SEPARATOR = "\0"
+NEVER = float("-inf")
 LONE_BYTE = re.compile("[\udc80-\udcff]")
-# What an unknown character costs beside the worst piece.
-UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 1_000_000
 
 
 class PieceCodec:
-    """Encodes and decodes texts with the pieces and scores of a model file."""
+    """Encodes and decodes texts with the pieces and scores of a byte-pair model."""
 
     def __init__(self, model: bytes):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+        described = ModelProto.FromString(model)
+        if described.trainer_spec.model_type != TrainerSpec.BPE:
+            raise ValueError("the model has no merge order: only byte-pair models can be used")
+        if any(p.type == ModelProto.SentencePiece.USER_DEFINED for p in described.pieces):
+            raise ValueError("models with user-defined pieces can't be used")
         self.model = SentencePieceProcessor(model_proto=model)
         numbers = range(self.model.get_piece_size())
         self.pieces = [self.model.id_to_piece(n) for n in numbers]
@@ -42,53 +50,51 @@ class PieceCodec:
         for byte in range(256):
             self.decoded[self.bytes_from + byte] = bytes([byte]).decode("utf-8", "surrogateescape")
         usable = {
-            piece: (self.model.get_score(n), n)
+            piece: n
             for n, piece in enumerate(self.pieces)
             if not (self.model.is_byte(n) or self.model.is_control(n) or self.model.is_unknown(n) or self.model.is_unused(n))
         }
-        self.unknown = min(score for score, _ in usable.values()) - UNKNOWN_PENALTY
+        self.scores = {piece: self.model.get_score(n) for piece, n in usable.items()}
         self.automaton = ahocorasick.Automaton()
-        for piece, (score, number) in usable.items():
-            self.automaton.add_word(piece, (len(piece), score, number))
+        for piece, number in usable.items():
+            self.automaton.add_word(piece, (len(piece), number))
         self.automaton.make_automaton()
-        single = "".join(re.escape(p) for p in usable if len(p) == 1)
-        self.without_piece = re.compile(f"[^{single}]")
-        # Where no piece reaches from one word into the next, a text's best path is
-        # made of its words' best paths, and each distinct word needs only one.
+        self.apart: dict[int, bool] = {}
+        # Where no piece reaches from one word into the next, a text's path is
+        # made of its words' paths, and each distinct word needs only one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in usable)
         self.line_ends = any("\n" in p for p in usable)
         self.prefix = len(self.model.normalize("x")) - 1
         self.words: dict[str, bytes] = {}
 
-    def best_paths(self, texts: list[str]) -> list[bytes]:
-        """Piece ids with the highest total score of each text, found in one pass.
+    def paths(self, texts: list[str]) -> list[bytes]:
+        """Piece ids of each text, found in one pass.
 
-        Texts must not hold a NUL character, which separates them; on ties the
-        longer last piece wins.
+        Texts must not hold a NUL character, which separates them.
         """
         text = SEPARATOR.join(texts)
-        lowest = float("-inf")
-        best = [0.0] + [lowest] * len(text)
-        back = [None] * (len(text) + 1)
-        gaps = [m.start() for m in self.without_piece.finditer(text)]
-        gaps.append(len(text))
-        at, gap = 0, gaps[0]
+        # The last piece of the text up to each position; None after a separator
+        # or a character without a piece, which never merge.
+        last = [None] * (len(text) + 1)
+        apart, size = self.apart, len(self.pieces)
         for end, piece in self.automaton.iter(text):
-            while gap < end:
-                self._bridge(text, gap, best, back)
-                at += 1
-                gap = gaps[at]
-            total = best[end + 1 - piece[0]] + piece[1]
-            if total > best[end + 1]:
-                best[end + 1] = total
-                back[end + 1] = piece
-        for gap in gaps[at:-1]:
-            self._bridge(text, gap, best, back)
+            if last[end + 1] is None:
+                before = last[end + 1 - piece[0]]
+                if before is not None:
+                    pair = before[1] * size + piece[1]
+                    stays = apart.get(pair)
+                    if stays is None:
+                        stays = apart[pair] = self._stay_apart(before[1], piece[1])
+                    if not stays:
+                        continue
+                last[end + 1] = piece
+        if len(apart) > REMEMBERED_PAIRS:
+            apart.clear()
         paths, path, at = [], [], len(text)
         while at:
-            piece = back[at]
+            piece = last[at]
             if piece is not None:
-                path.append(piece[2])
+                path.append(piece[1])
                 at -= piece[0]
                 continue
             at -= 1
@@ -101,12 +107,31 @@ class PieceCodec:
         paths.reverse()
         return paths
 
-    def _bridge(self, text: str, at: int, best: list, back: list) -> None:
-        """Step over a character without a piece; separators cost nothing."""
-        total = best[at] + (0.0 if text[at] == SEPARATOR else self.unknown)
-        if total > best[at + 1]:
-            best[at + 1] = total
-            back[at + 1] = None
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces yields these two again."""
+        left, right = self.pieces[left], self.pieces[right]
+        scores = self.scores
+        if left + right in scores:
+            return False
+        parts = [*left, *right]
+        merges = [scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        border = len(left) - 1
+        while merges:
+            # Of equal scores, the leftmost pair is merged.
+            best = max(merges)
+            if best == NEVER:
+                break
+            at = merges.index(best)
+            if at == border:
+                return False
+            border -= at < border
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del merges[at]
+            if at:
+                merges[at - 1] = scores.get(parts[at - 1] + parts[at], NEVER)
+            if at < len(merges):
+                merges[at] = scores.get(parts[at] + parts[at + 1], NEVER)
+        return len(parts) == 2
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids of a whole text as native 32-bit integers; none if it is empty."""
@@ -118,7 +143,7 @@ class PieceCodec:
 
     def _encode_part(self, text: str) -> list[bytes]:
         if not self.by_word:
-            return self.best_paths([text])
+            return self.paths([text])
         if not self.line_ends:
             text = text.replace("\n", "\0\n\0")
         if SPACE * 2 in text:
@@ -129,7 +154,7 @@ class PieceCodec:
         found = [known.get(word) for word in words]
         if None in found:
             new = list({word for word, ids in zip(words, found) if ids is None})
-            fresh = dict(zip(new, self.best_paths(new)))
+            fresh = dict(zip(new, self.paths(new)))
             found = [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
             if len(known) + len(fresh) > REMEMBERED_WORDS:
                 known.clear()

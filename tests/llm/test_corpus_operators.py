@@ -175,6 +175,20 @@ def test_pieces_round_trip(documents, nothing):
     assert piece_codec.encode_pieces(nothing, model).count() == 0
 
 
+def test_piece_ids_are_those_of_the_model():
+    from sentencepiece import SentencePieceProcessor
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    codec, processor = piece_codec.PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    parts = [" ", "  ", "\n", "\t", "\0", "▁", "the", "The", "ing", "in", "er", "a", "aa", "é", "12", "==", "漢字", "😀", "\u0378"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    texts += ["the", "a" * 500, *filter(None, made_up_documents().values())]
+    for text in texts:
+        assert np.frombuffer(codec.encode(text), dtype=np.int32).tolist() == processor.encode(text), text
+
+
 def test_languages(spark, nothing):
     rng = random.Random(3)
     sounds = {"aa": ["lo", "mi", "ra", "ten"], "bb": ["sch", "üb", "ung", "ker"]}
