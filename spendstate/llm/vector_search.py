@@ -193,13 +193,15 @@ def whole_vectors(embeddings: DataFrame, vector: str = "embedding", scale: int =
     """``vec_id`` and ``vector``: each component x becomes floor(scale * x).
 
     Vectors that are null, empty or hold a null or non-finite component are left
-    out, and so are rows without an id and vectors shorter than the longest.
+    out, and so are rows without an id. The others must be equally long, as there
+    is no inner product otherwise: different lengths raise a ValueError.
     """
     rows = embeddings.select("vec_id", F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
-    length = rows.agg(F.max(F.size("vector"))).first()[0]
-    rows = rows.where(F.size("vector") == F.lit(length))
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"{vector}: vectors differ in length, from {shortest} to {longest} components")
     return rows.select(
         F.col("vec_id").cast("bigint").alias("vec_id"),
         F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"),

@@ -242,6 +242,12 @@ def test_nearest_vectors(spark):
     assert vector_search.top_inner_products(table, table.where("false"), 5).count() == 0
 
 
+def test_vectors_of_different_lengths_are_refused(spark):
+    rows = [(n, [1.0, 2.0]) for n in range(9)] + [(9, [1.0, 2.0, 3.0])]
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+
+
 def test_quality_ranks_noise_below_prose(spark, nothing):
     rng = random.Random(6)
     varied = lambda: rng.choice(WORDS)[:5] + rng.choice(["", "ing", "er", "ly", "tion"]) + rng.choice("aeiou")
