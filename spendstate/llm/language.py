@@ -136,16 +136,23 @@ def add_language(documents: DataFrame, filters: LanguageFilters, text: str = "te
 def keep_identified(documents: DataFrame) -> DataFrame:
     """``documents`` without those whose language can't be determined.
 
-    Learns from the documents' own ``lang`` labels. Rows with a null doc_id are
-    judged by their text alone, like all others.
+    Learns from the documents' own ``lang`` labels. Without any label to learn
+    from, only texts that are null or have no letter are dropped. Rows with a null
+    doc_id are judged by their text alone, like all others.
     """
     filters = learn_languages(documents)
     sent = shared(documents.sparkSession, filters)
 
     def keep(batches):
         learned = sent()
+
+        def kept(text):
+            if not learned.languages:
+                return bool(text and LETTER.search(text))
+            return identify(text, learned)[0] != UNDETERMINED
+
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            yield batch.filter(pa.array([identify(t, learned)[0] != UNDETERMINED for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([kept(t) for t in texts], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

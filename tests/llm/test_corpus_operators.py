@@ -202,6 +202,12 @@ def test_languages(spark, nothing):
     assert language.learn_languages(df.where("false")).languages == []
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    rows = [(1, "Some words", None), (2, "été", None), (3, "12 %", None), (4, "", None), (5, None, None)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert sorted(r["doc_id"] for r in language.keep_identified(df).collect()) == [1, 2]
+
+
 def test_toxicity(spark):
     rng = random.Random(3)
     rows, labels = [], []
