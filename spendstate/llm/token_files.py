@@ -152,7 +152,9 @@ class WordwiseTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # The library cuts these out before it splits a text into words.
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.words: dict[str, bytes] = {"": b""}
         self.marks: dict[str, bytes] = {}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -189,7 +191,7 @@ class WordwiseTokenizer:
 
     def _split(self, text: str) -> list[str] | None:
         """Words whose ids, in order, are the text's; None if it has no such cuts."""
-        if "\0" in text:
+        if "\0" in text or self.added.search(text):
             return None
         if not TWO_SPACES.search(text):
             text = text.replace("\n", "\0\n\0")

@@ -143,7 +143,6 @@ def test_token_files(spark, documents, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     folder = new_run_dir(spark, "test-token-files")
     token_files.write_token_files(documents, file, folder)
     stored = token_files.token_checksums(token_files.read_documents(spark, folder))
@@ -175,6 +174,18 @@ def test_pieces_round_trip(documents, nothing):
     assert piece_codec.encode_pieces(nothing, model).count() == 0
 
 
+def test_added_tokens_are_those_of_the_library():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as definition:
+        tokenizer = token_files.WordwiseTokenizer(definition.read())
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "Some words <|endoftext|>\nand more", "<|endoftext|", "plain words"]
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert tokenizer.encode(texts) == want
+
+
 def test_piece_ids_are_those_of_the_model():
     from sentencepiece import SentencePieceProcessor
 
