@@ -9,6 +9,7 @@ texts of all lengths comparable; a logistic fit turns that into a probability.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ COST = 0.2
 MIN_DEVIATIONS = 3.0
 # A segment is significant if a clean text has one as good with at most this chance.
 SIGNIFICANT = 0.01
+# Texts that agree on so many of their smallest shingle hashes are near copies.
+SKETCH_HASHES = 4
 
 
 @dataclass
@@ -101,12 +104,30 @@ def probability(evidence: float, model: ToxicityModel) -> float:
 
 
 def _sketch(text: str) -> int:
-    """The smallest hash of the text's five-word shingles: near copies mostly share it."""
+    """One hash of the smallest hashes of the text's five-word shingles.
+
+    Near copies mostly share it; texts with only a passage in common rarely do.
+    """
     import xxhash
 
     words = text.split()
     shingles = {" ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
-    return min(map(xxhash.xxh3_64_intdigest, shingles)) >> 1
+    smallest = heapq.nsmallest(SKETCH_HASHES, map(xxhash.xxh3_64_digest, shingles))
+    return xxhash.xxh3_64_intdigest(b"".join(smallest)) >> 1
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of ``rows``, once for near copies with the same label.
+
+    The text with the smallest ``doc_id`` stays.
+    """
+
+    def compute():
+        return lambda values: [[_sketch(t) for t in values.to_pylist()]]
+
+    sketched = add_columns(rows.withColumn("whole", F.col("text")), "whole", "sketch bigint", compute)
+    first = sketched.groupBy("sketch", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    return first.select("first.text", "toxic")
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
@@ -125,13 +146,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX
     share = min(1.0, max_texts / max(1, judged.count()))
     judged = judged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(judged), "doc_id")
-    rows = rows.select("text", "toxic")
-
-    def compute():
-        return lambda values: [[_sketch(t) for t in values.to_pylist()]]
-
-    sketched = add_columns(rows.withColumn("whole", F.col("text")), "whole", "sketch bigint", compute)
-    texts = stored(sketched.select("text", "toxic", "sketch").dropDuplicates(["sketch"]), "toxicity-texts")
+    texts = stored(_without_copies(rows), "toxicity-texts")
 
     def count(batches):
         for batch in batches:

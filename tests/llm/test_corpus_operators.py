@@ -237,6 +237,18 @@ def test_toxicity(spark):
     assert toxicity.learn_toxicity(documents, table.where("false")).scores == {}
 
 
+def test_only_copies_with_the_same_label_are_learned_once(spark):
+    rng = random.Random(1)
+    passage = " ".join(rng.choices(WORDS, k=30))
+    own = [" ".join(f"w{rng.randint(0, 9**6)}" for _ in range(40)) for _ in range(40)]
+    rows = [(n, f"{passage} {text}", 0) for n, text in enumerate(own)]
+    copies = [(n + 100, text, toxic) for n, text, _ in rows for toxic in (0, 1)]
+    found = toxicity._without_copies(spark.createDataFrame(copies + rows, "doc_id int, text string, toxic int"))
+    found = [(r["text"], r["toxic"]) for r in found.collect()]
+    assert len(set(found)) == len(found) and len(found) >= 70
+    assert toxicity._without_copies(spark.createDataFrame([(2, "a b", 1), (1, "a  b", 1)], "doc_id int, text string, toxic int")).first()["text"] == "a  b"
+
+
 def test_maximal_segments_are_the_best_ones():
     # Costs between hits: near hits join, far ones stay apart.
     assert [s[:2] for s in toxicity.maximal_segments([(0, 2.0), (3, 2.0), (100, 1.0)])] == [(0, 3), (100, 100)]
