@@ -131,7 +131,8 @@ def find_benchmark_passages(
     if passes == 1:
         found = _scan(rows, [tuple(r) for r in items.collect()], length, "text")
     else:
-        # Passes are merged by row, told apart by id and text.
+        # Passes are merged by id and text. Repeated rows have the same findings:
+        # these are gathered once, and returned as often as the row occurs.
         rows = rows.withColumn("version", F.xxhash64("text"))
         parts = []
         for k in range(passes):
@@ -142,9 +143,11 @@ def find_benchmark_passages(
             union = union.unionByName(part)
         found = union.groupBy("doc_id", "version").agg(
             F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("hit_ranges")).alias("hit_ranges"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+            F.flatten(F.collect_set("hit_ranges")).alias("hit_ranges"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            (F.count("*") / passes).cast("int").alias("copies"),
         )
+        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
     return _judge(found)
 
 

@@ -129,6 +129,16 @@ def test_benchmark_passages(spark, documents, nothing, pass_chars):
     assert decontaminate.find_benchmark_passages(nothing, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("pass_chars", [10**6, 300])
+def test_repeated_rows_are_all_searched(spark, pass_chars):
+    rows = [(1, "alpha beta"), (1, "alpha beta"), (1, "gamma"), (None, None), (None, None), (2, "beta")]
+    documents = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame([(n, w) for n, w in enumerate(["beta", *WORDS])], "item_id int, text string")
+    found = decontaminate.find_benchmark_passages(documents, benchmark, pass_chars=pass_chars).collect()
+    want = [(1, 1, 1), (1, 2, 2), (1, 2, 2), (2, 1, 1), (None, 0, 0), (None, 0, 0)]
+    assert sorted(((r["doc_id"], r["n_words"], r["n_hit"]) for r in found), key=str) == want
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(1)
     lengths = np.array([0, 1, 127, 128, 129, 1000, 0, 61])
