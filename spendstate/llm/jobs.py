@@ -18,12 +18,15 @@ from spendstate.llm import (
     html_extract,
     language,
     line_dedup,
+    merkle,
+    ngram_model,
     piece_codec,
     simhash,
     token_files,
     toxicity,
     vector_search,
     weak_quality,
+    whitening,
 )
 from spendstate.llm.columns import prepare_text_session
 
@@ -31,9 +34,13 @@ from spendstate.llm.columns import prepare_text_session
 # predictions can be measured on them.
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
+MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
 TOXIC_FROM = 0.7
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+# Embeddings are whitened as whole numbers: 1024 steps to a unit, shifted above zero.
+WHITENING_STEPS, WHITENING_SHIFT = 1024, 100_000
+WHITENED_COMPONENTS = 8
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -127,3 +134,68 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main components of every embedding in standard deviations, one per row."""
+    vectors = vector_search.whole_vectors(_table(spark, tables_dir, "embeddings"), scale=WHITENING_STEPS)
+    vectors = vectors.withColumn("vector", F.transform("vector", lambda x: x + WHITENING_SHIFT))
+    model = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    shares = (model.variances / model.total_variance).tolist() if model.total_variance else []
+    explained = F.array(*map(F.lit, shares)).cast("array<double>")
+    return (
+        whitening.add_whitened(vectors, model)
+        .select("*", F.posexplode("whitened").alias("place", "value"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("bigint").alias("n"),
+            "deviation",
+            F.col("value").alias("whitened"),
+            F.get(explained, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy that lost line breaks.
+
+    In the copy, documents whose id has an even checksum are on a single line. Their
+    proofs lead to another root, if they had a line break at all.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    joined = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = documents.select(
+        F.col("source").alias("family"),
+        F.col("doc_id").alias("place"),
+        merkle.record_digest(*fields, "text").alias("digest"),
+        merkle.record_digest(*fields, joined).alias("claimed"),
+    )
+    siblings = F.replace(F.array_join("proof", ""), F.lit(merkle.PLACE), F.lit(""))
+    return merkle.manifest(leaves).select(
+        F.col("place").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned outside the held-out fold."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(MODEL_FOLDS) == MODEL_HELD_OUT, F.lit(False))
+    model = ngram_model.learn_ngrams(documents.where(~held_out))
+    return ngram_model.score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
