@@ -8,11 +8,16 @@ import uuid
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: event times are UTC, and a JSON object that
-# repeats a key keeps its last value (the behaviour of the producers' decoder).
+# A table is read by key for up to so many users at once (see ``sources.keyed``).
+KEYS_PUSHED_DOWN = 500
+
+# Settings every job relies on: event times are UTC, a JSON object that repeats a
+# key keeps its last value (the behaviour of the producers' decoder), and lists of
+# keys reach the Parquet reader one by one rather than as a range.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PUSHED_DOWN),
 }
 
 

@@ -122,6 +122,13 @@ def stream_totals_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _changelog(spark, paths).select("message_id", "uid", "total", "cnt", "origin")
 
 
+def live_lookup_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed lookups of a running totals job per micro-batch: how many, how many found, how long."""
+    tables, paths, topic = _deploy(spark, tables_dir, "live-lookups")
+    ltv.run_lookup_job(spark, tables.lookup, topic, paths, _files_per_trigger(spark), measure_lookups=True)
+    return jobs.read_lookup_calls(spark, paths)
+
+
 def stream_current_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuously maintained table of changed users' current totals."""
     tables, paths, topic = _deploy(spark, tables_dir, "current-totals")

@@ -8,6 +8,7 @@ file sink, whose own commit log makes them exactly-once.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendstate.config import parallelism
 from spendstate.functions.messages import encode_transaction
 from spendstate.operators import messages as msg_ops
+from spendstate.sources.keyed import write_keyed
 from spendstate.sources.tables import committed
 from spendstate.sources.topic import read_topic
 from spendstate.streaming.state import advance, latest_states
@@ -39,6 +41,14 @@ class StreamPaths:
     def seed(self) -> str:
         return f"{self.root}/pinned_seed"
 
+    @property
+    def archived_ids(self) -> str:
+        return f"{self.root}/pinned_message_ids"
+
+    @property
+    def lookups(self) -> str:
+        return f"{self.root}/lookups"
+
     @property
     def changelog(self) -> str:
         return f"{self.root}/state_changelog"
@@ -106,10 +116,23 @@ def pin_seed(spark: SparkSession, seed: DataFrame, path: str) -> bool:
     """
     if committed(spark, path):
         return False
-    seed.select("uid", "total", "cnt").write.mode("overwrite").parquet(path)
+    write_keyed(seed.select("uid", "total", "cnt"), path)
     return True
 
 
+def pin_archive(spark: SparkSession, history: DataFrame, seed: DataFrame, paths: StreamPaths) -> None:
+    """Pin the seed together with the ids of the messages that it holds already.
+
+    The archive may grow while the run is down, or between the two writes. Both read
+    the files that ``history`` listed when it was opened, and the ids are written
+    first: once there is a seed, the ids beside it are those it was made from.
+    """
+    if not committed(spark, paths.seed):
+        ids = history.select("message_id").where("message_id is not null").distinct()
+        ids.write.mode("overwrite").parquet(paths.archived_ids)
+        pin_seed(spark, seed, paths.seed)
+
+
 def decoded_stream(spark: SparkSession, topic_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
     return msg_ops.decode_messages(read_topic(spark, topic_dir, files_per_trigger))
 
@@ -143,15 +166,18 @@ def start_state_query(
     paths: StreamPaths,
     name: str = "totals",
     trigger: dict | None = None,
+    measure_lookups: bool = False,
 ) -> StreamingQuery:
     """Advance every user's state by each micro-batch and append the changelog.
 
     ``messages`` holds each accepted message once. ``seeds`` is called in every
     micro-batch and returns the table that users seen for the first time start from.
+    With ``measure_lookups``, ``read_lookup_calls`` tells how these lookups went.
     """
+    lookup_log = paths.lookups if measure_lookups else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        advance(batch, batch_id, seeds(), paths.changelog, paths.states)
+        advance(batch, batch_id, seeds(), paths.changelog, paths.states, lookup_log)
 
     return (
         messages.writeStream.foreachBatch(apply)
@@ -246,38 +272,58 @@ class LiveRun:
     """Queries that follow a topic until ``stop``, each started again if it fails.
 
     ``starts`` begin the queries from their checkpoints, in the order in which they
-    depend on each other's output.
+    depend on each other's output. A query that fails ``attempts`` times without
+    finishing a micro-batch in between ends the run with its error.
     """
 
     def __init__(self, starts: list[Callable[[], StreamingQuery]], attempts: int = 3):
         self.starts = starts
         self.attempts = attempts
         self.queries: dict[int, StreamingQuery] = {}
+        self.failures = [0] * len(starts)
+        self.stopped = threading.Event()
+
+    def watch(self) -> None:
+        """Start every query that isn't running."""
+        for place, start in enumerate(self.starts):
+            query = self.queries.get(place)
+            if query is not None:
+                progress = query.lastProgress
+                if progress is not None and progress["numInputRows"]:
+                    self.failures[place] = 0
+                if query.isActive:
+                    continue
+                error = query.exception()
+                self.failures[place] += error is not None
+                if self.failures[place] >= self.attempts:
+                    raise error
+            self.queries[place] = start()
 
     def catch_up(self) -> None:
         """Return once everything published before this call has been applied.
 
-        A failed micro-batch is replayed; the error is raised after ``attempts``.
+        Waits for one query after the other, so it is for topics that pause: while
+        messages keep arriving it may not return. ``follow`` doesn't wait.
         """
-        for place, start in enumerate(self.starts):
-            for attempt in range(1, self.attempts + 1):
-                if place not in self.queries or not self.queries[place].isActive:
-                    self.queries[place] = start()
+        self.watch()
+        for place in range(len(self.starts)):
+            while True:
                 try:
                     self.queries[place].processAllAvailable()
                     break
                 except StreamingQueryException:
-                    if attempt == self.attempts:
-                        raise
+                    self.watch()
 
     def follow(self, check_every: float = 10.0) -> None:
-        """Keep the queries running without end, restarting those that fail."""
-        while True:
-            self.catch_up()
-            time.sleep(check_every)
+        """Keep all queries running side by side until ``stop`` is called."""
+        self.stopped.clear()
+        while not self.stopped.is_set():
+            self.watch()
+            self.stopped.wait(check_every)
 
     def stop(self) -> None:
         """Stop all queries; a later run goes on from their checkpoints."""
+        self.stopped.set()
         for query in self.queries.values():
             query.stop()
 
@@ -315,6 +361,11 @@ def read_changelog(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.changelog)
 
 
+def read_lookup_calls(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """How a measured run's seed lookups went: one row per micro-batch."""
+    return spark.read.parquet(f"{paths.lookups}/calls/batch-*")
+
+
 def final_states(changelog: DataFrame) -> DataFrame:
     """Each user's last state in a changelog."""
     return latest_states(changelog)

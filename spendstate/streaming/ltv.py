@@ -21,6 +21,7 @@ from spendstate.operators import lookup as lookup_ops
 from spendstate.operators import messages as msg_ops
 from spendstate.operators import seeds as seed_ops
 from spendstate.schemas import STATE
+from spendstate.sources.keyed import write_keyed
 from spendstate.sources.lookup_store import LookupStore
 from spendstate.streaming import jobs
 from spendstate.streaming.jobs import LiveRun, StreamPaths
@@ -76,10 +77,14 @@ def run_snapshot_job(
     stops early, leaving the rest to the next run from the checkpoint. With
     ``skip_archived``, messages whose id is in ``history`` are not applied again:
     a run without a checkpoint can then start from an archive that already holds
-    part of the topic.
+    part of the topic. Those ids are pinned with the seed.
     """
-    jobs.pin_seed(spark, seed_ops.seed_projection(history), paths.seed)
-    archived = history.select("message_id").where("message_id is not null").distinct() if skip_archived else None
+    if skip_archived:
+        jobs.pin_archive(spark, history, seed_ops.seed_projection(history), paths)
+        archived = spark.read.schema("message_id string").parquet(paths.archived_ids)
+    else:
+        jobs.pin_seed(spark, seed_ops.seed_projection(history), paths.seed)
+        archived = None
     _decode_once(spark, topic_dir, paths, files_per_trigger, archived)
 
     def start():
@@ -101,9 +106,7 @@ def bootstrap_lookup(spark: SparkSession, history: DataFrame, lookup: DataFrame,
     version = 1
     if not jobs.committed(spark, store.path(version)):
         upserted = lookup_ops.upsert(lookup, seed_ops.seed_projection(history))
-        upserted.select("uid", "total", F.col("cnt").cast("bigint").alias("cnt")).write.mode(
-            "overwrite"
-        ).parquet(store.path(version))
+        write_keyed(upserted.select("uid", "total", F.col("cnt").cast("bigint").alias("cnt")), store.path(version))
     return store.adopt(version)
 
 
@@ -113,18 +116,20 @@ def run_lookup_job(
     topic_dir: str,
     paths: StreamPaths,
     files_per_trigger: int | None = 1,
+    measure_lookups: bool = False,
 ) -> None:
     """Per-user totals over the topic, seeding unseen users from a lookup table.
 
     ``lookup`` is called in every micro-batch and returns the table as it stands.
     Only users without a state are looked up. If the table cannot be read the
     batch fails and is replayed from the checkpoint: no user ever starts at zero
-    because of a failed lookup.
+    because of a failed lookup. ``measure_lookups`` is as in ``jobs.start_state_query``.
     """
     _decode_once(spark, topic_dir, paths, files_per_trigger)
 
     def start():
-        return jobs.start_state_query(jobs.decoded_table_stream(spark, paths, files_per_trigger), lookup, paths)
+        messages = jobs.decoded_table_stream(spark, paths, files_per_trigger)
+        return jobs.start_state_query(messages, lookup, paths, measure_lookups=measure_lookups)
 
     _with_republish(spark, paths, files_per_trigger, start)
 

@@ -2,17 +2,20 @@
 
 import datetime as dt
 import json
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendstate.plans import ltv_reports
 from spendstate.schemas import HISTORY, MESSAGES
+from spendstate.sources.keyed import few_keys, rows_of, write_keyed
 from spendstate.sources.lookup_store import LookupStore
 from spendstate.sources.topic import publish_segments, read_topic
 from spendstate.streaming import jobs, ltv
 from spendstate.streaming.jobs import StreamPaths
-from spendstate.streaming.state import MERGE_EVERY, advance
+from spendstate.streaming.state import advance
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -151,14 +154,34 @@ def test_states_survive_merges_and_replays(spark, scratch):
     changelog, states = f"{scratch}/changelog", f"{scratch}/states"
     seeds = spark.createDataFrame([("a", 10.0, 2)], "uid string, total double, cnt bigint")
     schema = "uid string, message_id string, publish_time timestamp, transaction_id string, price double"
-    for number in range(MERGE_EVERY + 2):
-        batch = spark.createDataFrame([("a", f"m{number}", T0, "t", 1.0)], schema)
-        advance(batch, number, seeds, changelog, states)
-    advance(batch, number, seeds, changelog, states)
+    for number in range(9):
+        rows = [("a", f"m{number}", T0, "t", 1.0), (f"u{number % 4}", f"n{number}", T0, "t", 2.0)]
+        for _ in range(2 if number in (3, 4, 7) else 1):  # some batches are replayed
+            advance(spark.createDataFrame(rows, schema), number, seeds, changelog, states)
     rows = spark.read.parquet(changelog)
-    assert sorted(r.cnt for r in rows.collect()) == list(range(3, MERGE_EVERY + 5))
-    last = jobs.final_states(rows).first()
-    assert (last.total, last.cnt) == (10.0 + MERGE_EVERY + 2, MERGE_EVERY + 4)
+    assert sorted(r.cnt for r in rows.where("uid = 'a'").collect()) == list(range(3, 12))
+    last = {r.uid: (r.total, r.cnt) for r in jobs.final_states(rows).collect()}
+    assert last == {"a": (19.0, 11), "u0": (6.0, 3), "u1": (4.0, 2), "u2": (4.0, 2), "u3": (4.0, 2)}
+
+
+def _rows_scanned(df):
+    """Rows that the scans of a query handed on, from Spark's own metrics."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = (plan.executedPlan() if plan.getClass().getSimpleName().startswith("AdaptiveSparkPlan") else plan).collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_few_users_are_read_without_the_other_states(spark, scratch):
+    everyone = spark.range(200_000, numPartitions=4).selectExpr("concat('u', id) uid", "1.0D total", "id cnt")
+    write_keyed(everyone, scratch)
+    table = spark.read.schema(everyone.schema).parquet(scratch)
+    users = spark.createDataFrame([("u7",), ("u150000",), ("U7",), ("nobody",)], "uid string")
+    found = rows_of(table, users, few_keys(users))
+    assert sorted(r.uid for r in found.collect()) == ["u150000", "u7"]
+    assert _rows_scanned(found) < 20_000
+    many = everyone.select("uid").limit(1000)
+    assert few_keys(many) is None and rows_of(table, many, None).count() == 1000
 
 
 def test_failed_lookup_fails_the_batch_and_is_replayed(spark, scratch):
@@ -194,3 +217,52 @@ def test_messages_delivered_long_after_publication_count(spark, scratch):
     ltv.run_snapshot_job(spark, _history(spark, HISTORY_ROWS), topic, paths)
     final = {r.uid: (round(r.total, 6), r.cnt) for r in jobs.final_states(jobs.read_changelog(spark, paths)).collect()}
     assert final == {"a": (35.0, 5), "b": (2.5, 2), "n": (3.0, 2)}
+
+
+def test_relaunch_applies_what_the_archive_gained_later(spark, scratch):
+    paths, topic = StreamPaths(scratch), f"{scratch}/topic"
+    publish_segments(_messages(spark, BATCH_1), topic, 1)
+    archived = [("a", "x", 1.0, "t1", T0, "sub", "m1", T0, None, None)]
+    archive = spark.createDataFrame(archived, HISTORY)
+    ltv.run_snapshot_job(spark, archive, topic, paths, stop_after_batches=0, skip_archived=True)
+    # While the run is down, the archive gains messages that its seed doesn't hold.
+    grown = spark.createDataFrame(archived + [("a", "x", 2.0, "t2", T0, "sub", "m5", T0, None, None)], HISTORY)
+    publish_segments(_messages(spark, [("m5", "a", 2.0, "t5", 500)]), topic, 1)
+    ltv.run_snapshot_job(spark, grown, topic, paths, skip_archived=True)
+    final = {r.uid: (r.total, r.cnt) for r in jobs.final_states(jobs.read_changelog(spark, paths)).collect()}
+    assert final == {"a": (5.0, 3), "b": (4.0, 1)}
+
+
+def test_totals_advance_while_messages_keep_arriving(spark, scratch):
+    paths, topic = StreamPaths(scratch), f"{scratch}/topic"
+    publish_segments(_messages(spark, [("m0", "a", 1.0, "t", 0)]), topic, 1)
+    seeds = spark.createDataFrame([("a", 10.0, 2)], "uid string, total double, cnt bigint")
+    run = ltv.follow_topic(spark, lambda: read_topic(spark, topic), lambda: seeds, paths)
+    following = threading.Thread(target=run.follow, args=(0.2,))
+    following.start()
+    try:
+        applied, published, until = 0, 1, time.monotonic() + 120
+        while applied < 4 and time.monotonic() < until:
+            publish_segments(_messages(spark, [(f"m{published}", "a", 1.0, "t", published)]), topic, 1)
+            published += 1
+            totals = run.queries.get(1)
+            progress = totals and totals.lastProgress
+            applied = progress["batchId"] if progress else 0
+    finally:
+        run.stop()
+        following.join(60)
+    assert applied >= 4 and not following.is_alive()
+
+
+def test_lookups_are_measured_once_per_user(spark, data_dir):
+    from spendstate.plans import stream_jobs
+    from spendstate.plans.common import live_transactions, open_tables
+
+    folder = f"{data_dir}/odd"
+    calls = stream_jobs.live_lookup_metrics(spark, folder).orderBy("batch_id").collect()
+    tables = open_tables(spark, folder)
+    users = live_transactions(tables).select("uid").distinct()
+    assert [c.batch_id for c in calls] == list(range(len(calls))) and len(calls) > 1
+    assert all(c.lookups == c.found + c.absent and (c.lookup_ms is None) == (c.lookups == 0) for c in calls)
+    assert sum(c.lookups for c in calls) == users.count()
+    assert sum(c.found for c in calls) == users.join(tables.lookup(), "uid", "left_semi").count()
