@@ -38,19 +38,6 @@ def seed_projection(history: DataFrame) -> DataFrame:
     )
 
 
-def daily_partial_totals(history: DataFrame) -> DataFrame:
-    """Per user and UTC day of event time: partial price sums and id counts.
-
-    ``day`` is null for rows without an event time. Combining the days in order
-    reproduces ``history_totals``; it is the unit an incremental load adds.
-    """
-    return history.groupBy("uid", F.to_date("transaction_ts").alias("day")).agg(
-        F.sum("price").alias("day_sum"),
-        F.count("price").alias("day_prices"),
-        F.count("uid").alias("day_n"),
-    )
-
-
 def advance_totals(state: DataFrame, step: DataFrame) -> DataFrame:
     """Add one step of archive rows to running per-user sums.
 

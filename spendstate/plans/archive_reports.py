@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstate.config import new_run_dir
@@ -14,6 +14,7 @@ from spendstate.plans.common import archive_seed, decoded_topic, open_tables
 from spendstate.sources import lookup_store
 from spendstate.sources.tables import read_history
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, compact_archive
+from spendstate.streaming.kept_totals import DAY, KeptTotals
 
 
 def history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,32 +45,26 @@ def seed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_seed(open_tables(spark, tables_dir))
 
 
+# Days that are added one by one after the first load of an archive.
+DAILY_LOADS = 2
+
+
 def incremental_history_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive totals built day by day, ending equal to a full recomputation.
-
-    Per user, each UTC day of event time (then the rows without one) adds its
-    partial sums to the running sums of the days before -- the state a daily
-    load keeps between runs. All days are computed in one pass: partial sums
-    per (user, day), then a running sum over each user's days, whose last row
-    is the final state. A user's row count per step is bounded by the number
-    of days, whatever its share of the rows.
+    """Archive totals from kept sums: a first load, then one day after the other.
+
+    Equal to a full recomputation. Rows without an event time are added last.
     """
     history = open_tables(spark, tables_dir).history().select("uid", "price", "transaction_ts")
-    days = seed_ops.daily_partial_totals(history)
-    step = Window.partitionBy("uid").orderBy(F.col("day").asc_nulls_last())
-    running = Window.partitionBy("uid").orderBy(F.col("day").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    states = days.select(
-        "uid",
-        F.row_number().over(step).alias("_step"),
-        F.count(F.lit(1)).over(Window.partitionBy("uid")).alias("_steps"),
-        F.sum("day_sum").over(running).alias("price_sum"),
-        F.sum("day_prices").over(running).alias("prices"),
-        F.sum("day_n").over(running).alias("n"),
-    )
-    final = states.where(F.col("_step") == F.col("_steps"))
-    return seed_ops.report_running_totals(final)
+    kept = KeptTotals(new_run_dir(spark, "kept-totals"))
+    day = F.to_date("transaction_ts")
+    first, last = history.agg(F.min(day), F.max(day)).first()
+    if first is not None:
+        loaded = max(first, last - DAILY_LOADS * DAY)
+        kept.add_days(history, first, loaded)
+        for number in range((last - loaded).days):
+            kept.add_days(history, loaded + (number + 1) * DAY, loaded + (number + 1) * DAY)
+    kept.add_undated(history)
+    return seed_ops.report_running_totals(kept.sums(spark))
 
 
 def lookup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from spendstate.config import new_run_dir
 from spendstate.functions.messages import encode_state
+from spendstate.functions.numbers import conform
 from spendstate.functions.times import wall_clock_as_utc
 from spendstate.operators import cohorts, running
 from spendstate.operators import seeds as seed_ops
 from spendstate.operators import totals as total_ops
+from spendstate.operators.as_of import join_as_of
 from spendstate.plans import common
 from spendstate.plans.common import archive_seed, live_transactions, open_tables
 from spendstate.sources.tables import read_history
@@ -42,6 +44,18 @@ def snapshot_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lookup_as_of_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each archived or live transaction with the exported seed in force when it was published."""
+    tables = open_tables(spark, tables_dir)
+    columns = ["message_id", "uid", "publish_time"]
+    archived = seed_ops.drop_null_keys(tables.history()).select(*columns)
+    transactions = archived.unionByName(live_transactions(tables, columns).select(*columns))
+    seeds, _ = conform(tables.lookup_batches())
+    seeds = seeds.select("uid", "exported_at", "batch_id", "total", "cnt")
+    found = join_as_of(transactions, seeds, "uid", "publish_time", "exported_at", ["batch_id", "cnt", "total"])
+    return found.select(*columns, "batch_id", "exported_at", "total", "cnt")
+
+
 def lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted message with its lookup-table seed; users without a row kept."""
     tables = open_tables(spark, tables_dir)

@@ -19,12 +19,13 @@ from spendstate.operators import lookup as lookup_ops
 from spendstate.operators.metrics import lag_summary
 from spendstate.operators.seeds import seed_projection
 from spendstate.plans.common import decoded_topic, open_tables
-from spendstate.schemas import MESSAGES, STATE
+from spendstate.schemas import HISTORY, MESSAGES, STATE
 from spendstate.sources.lookup_store import LookupStore
 from spendstate.sources.tables import Tables, read_history
 from spendstate.sources.topic import message_sink as write_messages
 from spendstate.sources.topic import publish_segments, read_topic
 from spendstate.streaming import jobs, ltv
+from spendstate.streaming.alerts import raise_alerts, read_alerts
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, archive_rows
 from spendstate.streaming.jobs import StreamPaths
 
@@ -129,6 +130,24 @@ def live_lookup_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_lookup_calls(spark, paths)
 
 
+def spend_level_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for each user and spend level that a live message reaches first.
+
+    The run is stopped after its first micro-batch and started again, as a
+    deployment is.
+    """
+    tables, paths, topic = _deploy(spark, tables_dir, "spend-levels")
+
+    def alert(session: SparkSession, batch_id: int) -> None:
+        raise_alerts(session, batch_id, paths)
+
+    for stop_after in (1, None):
+        ltv.run_snapshot_job(
+            spark, tables.history(), topic, paths, _files_per_trigger(spark), stop_after, after_batch=alert
+        )
+    return read_alerts(spark, paths)
+
+
 def stream_current_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuously maintained table of changed users' current totals."""
     tables, paths, topic = _deploy(spark, tables_dir, "current-totals")
@@ -282,7 +301,7 @@ def history_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
 
     jobs.run_to_end(start)
-    return spark.read.parquet(out).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(HISTORY).parquet(out).select(*ARCHIVE_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from spendstate import schemas
 
+FOOTERS_AT_ONCE = 16
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
@@ -28,21 +32,24 @@ def _check_declared(spark: SparkSession, path: str, declared: StructType, every_
     """Fail unless the stored columns carry exactly the declared types.
 
     Parquet readers fill a missing column with nulls and some type changes are
-    silently widened; an archive read must fail instead. Only the file footers
-    are read: one file's, or with ``every_file`` all of them in a Spark job, which
-    fails if two files give a column different types.
+    silently widened; an archive read must fail instead. Only file footers are
+    read: one file's, or with ``every_file`` those of all files, several at a time.
     """
-    files = spark.read.option("mergeSchema", every_file).parquet(path)
-    stored = {f.name: f.dataType for f in files.schema.fields}
+    files = spark.read.parquet(path)
+    parts = files.inputFiles() if every_file else []
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as readers:
+        found = list(readers.map(lambda part: (part, spark.read.parquet(part).schema), parts))
     problems = []
-    for field in declared.fields:
-        if field.name not in stored:
-            problems.append(f"{field.name}: missing")
-        elif stored[field.name] != field.dataType:
-            problems.append(
-                f"{field.name}: stored {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
+    for part, schema in found or [(path, files.schema)]:
+        stored = {f.name: f.dataType for f in schema.fields}
+        for field in declared.fields:
+            if field.name not in stored:
+                problems.append(f"{part}: {field.name}: missing")
+            elif stored[field.name] != field.dataType:
+                problems.append(
+                    f"{part}: {field.name}: stored {stored[field.name].simpleString()}, "
+                    f"declared {field.dataType.simpleString()}"
+                )
     if problems:
         raise ValueError(f"{path} does not match its declared schema: {problems}")
 

@@ -49,6 +49,14 @@ class StreamPaths:
     def lookups(self) -> str:
         return f"{self.root}/lookups"
 
+    @property
+    def alerts(self) -> str:
+        return f"{self.root}/level_alerts"
+
+    @property
+    def peaks(self) -> str:
+        return f"{self.root}/user_peaks"
+
     @property
     def changelog(self) -> str:
         return f"{self.root}/state_changelog"
@@ -167,17 +175,22 @@ def start_state_query(
     name: str = "totals",
     trigger: dict | None = None,
     measure_lookups: bool = False,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
     """Advance every user's state by each micro-batch and append the changelog.
 
     ``messages`` holds each accepted message once. ``seeds`` is called in every
     micro-batch and returns the table that users seen for the first time start from.
     With ``measure_lookups``, ``read_lookup_calls`` tells how these lookups went.
+    ``after_batch`` is called once a batch's changelog and states are written, and
+    again if the batch is replayed.
     """
     lookup_log = paths.lookups if measure_lookups else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         advance(batch, batch_id, seeds(), paths.changelog, paths.states, lookup_log)
+        if after_batch is not None:
+            after_batch(batch.sparkSession, batch_id)
 
     return (
         messages.writeStream.foreachBatch(apply)

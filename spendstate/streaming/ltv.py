@@ -65,6 +65,7 @@ def run_snapshot_job(
     files_per_trigger: int | None = 1,
     stop_after_batches: int | None = None,
     skip_archived: bool = False,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> None:
     """Seed once from ``history``, then keep per-user totals over the topic.
 
@@ -77,7 +78,8 @@ def run_snapshot_job(
     stops early, leaving the rest to the next run from the checkpoint. With
     ``skip_archived``, messages whose id is in ``history`` are not applied again:
     a run without a checkpoint can then start from an archive that already holds
-    part of the topic. Those ids are pinned with the seed.
+    part of the topic. Those ids are pinned with the seed. ``after_batch`` is as in
+    ``jobs.start_state_query``.
     """
     if skip_archived:
         jobs.pin_archive(spark, history, seed_ops.seed_projection(history), paths)
@@ -89,7 +91,8 @@ def run_snapshot_job(
 
     def start():
         messages = jobs.decoded_table_stream(spark, paths, files_per_trigger)
-        return jobs.start_state_query(messages, lambda: spark.read.schema(STATE).parquet(paths.seed), paths)
+        seeds = lambda: spark.read.schema(STATE).parquet(paths.seed)
+        return jobs.start_state_query(messages, seeds, paths, after_batch=after_batch)
 
     if stop_after_batches is not None:
         jobs.stop_after(start(), stop_after_batches)

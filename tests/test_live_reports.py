@@ -1,11 +1,13 @@
 """Reports on running streams, and upkeep of the archive they write."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from spendstate.plans import archive_reports, stream_jobs
 from spendstate.plans.common import live_transactions, open_tables
-from spendstate.schemas import HISTORY
+from spendstate.schemas import HISTORY, MESSAGES
 from spendstate.sources.tables import read_history
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, compact_archive
 
@@ -34,9 +36,20 @@ def test_compaction_keeps_each_distinct_row_once(spark, data_dir, scratch):
     assert _rows(read_history(spark, scratch).select(*ARCHIVE_COLUMNS)) == sorted(set(stored))
 
 
-def test_archive_file_of_other_types_fails_the_read(spark, scratch):
+def test_archive_file_of_other_columns_fails_the_read(spark, scratch):
     rows = spark.createDataFrame([("a", "x", 1.0, *[None] * 7)], HISTORY)
-    rows.write.parquet(scratch)
-    rows.withColumn("price", F.col("price").cast("int")).write.mode("append").parquet(scratch)
-    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMAS"):
-        read_history(spark, scratch, every_file=True)
+    for name, other in {"types": rows.withColumn("price", F.col("price").cast("int")), "columns": rows.drop("item")}.items():
+        folder = f"{scratch}/{name}"
+        rows.write.parquet(folder)
+        assert read_history(spark, folder, every_file=True).count() == 1
+        other.write.mode("append").parquet(folder)
+        with pytest.raises(ValueError, match="price: stored int|item: missing"):
+            read_history(spark, folder, every_file=True)
+
+
+def test_archive_of_a_topic_without_accepted_messages(spark, scratch):
+    """A made-up topic on which every payload is broken."""
+    message = ("m1", dt.datetime(2026, 1, 1), "sub", {}, "{")
+    spark.createDataFrame([message], MESSAGES).write.parquet(f"{scratch}/txn_messages.parquet")
+    found = stream_jobs.history_archive(spark, scratch)
+    assert found.columns == ARCHIVE_COLUMNS and found.count() == 0

@@ -14,6 +14,7 @@ from spendstate.sources.keyed import few_keys, rows_of, write_keyed
 from spendstate.sources.lookup_store import LookupStore
 from spendstate.sources.topic import publish_segments, read_topic
 from spendstate.streaming import jobs, ltv
+from spendstate.streaming.alerts import raise_alerts, read_alerts
 from spendstate.streaming.jobs import StreamPaths
 from spendstate.streaming.state import advance
 
@@ -266,3 +267,39 @@ def test_lookups_are_measured_once_per_user(spark, data_dir):
     assert all(c.lookups == c.found + c.absent and (c.lookup_ms is None) == (c.lookups == 0) for c in calls)
     assert sum(c.lookups for c in calls) == users.count()
     assert sum(c.found for c in calls) == users.join(tables.lookup(), "uid", "left_semi").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_each_new_spend_level_gives_one_alert(spark, data_dir, folder):
+    from spendstate.plans import stream_jobs
+    from spendstate.plans.common import archive_seed, live_transactions, open_tables
+
+    tables = open_tables(spark, f"{data_dir}/{folder}")
+    alerts = stream_jobs.spend_level_alerts(spark, f"{data_dir}/{folder}").collect()
+    found = {(a.uid, a.level) for a in alerts}
+    assert len(found) == len(alerts) > 0 and all(round(a.total, 2) >= a.level for a in alerts)
+    seeds = {r.uid: r.total for r in archive_seed(tables).collect()}
+    moves = live_transactions(tables).groupBy("uid").agg(F.sum("price"), F.sum(F.greatest("price", F.lit(0.0))))
+    for uid, change, gains in moves.collect():
+        seed = seeds.get(uid, 0.0)
+        for level in (100, 1000, 10000):
+            if round(seed, 2) < level <= round(seed + change, 2):
+                assert (uid, level) in found
+            if seed + gains < level - 0.01 or round(seed, 2) >= level:
+                assert (uid, level) not in found
+
+
+def test_a_level_reached_again_after_a_refund_gives_no_second_alert(spark, scratch):
+    paths, topic = StreamPaths(scratch), f"{scratch}/topic"
+    history = _history(spark, [("s", 150.0)])
+    prices = [("a", 99.996), ("a", -50.0), ("a", 60.0), ("a", 5000.0), ("s", -100.0), ("s", 100.0), ("s", 900.0)]
+    for n, (uid, price) in enumerate(prices):
+        publish_segments(_messages(spark, [(f"m{n}", uid, price, "t", n)]), topic, 1)
+    alert = lambda session, batch_id: raise_alerts(session, batch_id, paths)
+    ltv.run_snapshot_job(spark, history, topic, paths, after_batch=alert)
+    got = {(a.uid, a.level, a.message_id, a.cnt) for a in read_alerts(spark, paths).collect()}
+    assert got == {("a", 100, "m0", 1), ("a", 1000, "m3", 4), ("s", 1000, "m6", 4)}
+    # The last batch replayed after a crash writes the same alerts again.
+    last = spark.read.parquet(paths.changelog).agg(F.max("batch_id")).first()[0]
+    raise_alerts(spark, last, paths)
+    assert read_alerts(spark, paths).count() == 3
