@@ -4,6 +4,9 @@ A page is read as lines, one per block element. Markup that is never article
 text (menus, scripts, forms, adverts, comments and so on) leaves blank lines.
 Text lengths are summed over a sliding window of lines. The sum surges where an
 article starts and dives to zero where it ends; the text between is kept.
+
+``article`` and ``main`` elements are a hint about where to look: if they hold most
+of the page's text, the rest of it weighs nothing, and if not, they don't.
 """
 
 from __future__ import annotations
@@ -45,10 +48,17 @@ FURNITURE = frozenset(
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Layout flags such as "has-sidebar" describe a page, they do not mark furniture.
 LAYOUT_FLAGS = ("has", "with", "no", "without")
-WHOLE_PAGE_TAGS = frozenset(("html", "body", "main", "article"))
+WHOLE_PAGE_TAGS = frozenset(("html", "body", "main"))
+MARKED_TEXT_TAGS = frozenset(("article", "main"))
+# Elements of running text: "share-price" is no name of a share button there.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+HOLDER_TAGS = BLOCK_TAGS - TEXT_TAGS - {"li", "hr"}
+# Text outside article elements is the main text if it is this many times as long.
+OUTSIDE_WINS = 2
 
 
-def _is_furniture(tag: str, attrs: list) -> bool:
+def _is_furniture(tag: str, attrs: list, inside: bool) -> bool:
+    """Whether an element's attributes mark furniture; ``inside`` an article or not."""
     if tag in WHOLE_PAGE_TAGS:
         return False
     for name, value in attrs:
@@ -61,8 +71,15 @@ def _is_furniture(tag: str, attrs: list) -> bool:
         if name in ("class", "id"):
             for token in value.split():
                 words = [w.lower() for w in NAME_WORDS.findall(token)]
-                if words and words[0] not in LAYOUT_FLAGS and not FURNITURE.isdisjoint(words):
-                    return True
+                if not words or words[0] in LAYOUT_FLAGS or FURNITURE.isdisjoint(words):
+                    continue
+                if tag == "article" and not inside:
+                    # The page's article may be named after what surrounds it.
+                    if words[0] != "comment":
+                        continue
+                elif tag in TEXT_TAGS and not FURNITURE.issuperset(words):
+                    continue
+                return True
     return False
 
 
@@ -73,34 +90,48 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.open: list[tuple[str, bool]] = []  # (tag, starts furniture)
+        self.count: dict[str, int] = {}  # open elements by tag
         self.furniture = 0
-        self.articles = 0
         self.parts: list[str] = []
-        self.links = self.linked = self.in_link = 0
+        self.dropped = False
+        self.links = self.linked = 0
+        # Numbers of the open elements that hold blocks.
+        self.elements, self.holders = 0, [0]
+        # The one that holds the last text, and the blank lines since then.
+        self.holder: int | None = None
+        self.blank = 0
+
+    def _inside(self) -> bool:
+        return any(self.count.get(tag) for tag in MARKED_TEXT_TAGS)
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
             self._end_line()
             self._close_implied(tag)
         elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
+            self._add(" ")
         if tag in VOID_TAGS:
             return
-        furniture = tag in NEVER_TEXT_TAGS or (tag == "header" and not self.articles)
-        furniture = furniture or (bool(attrs) and _is_furniture(tag, attrs))
+        furniture = tag in NEVER_TEXT_TAGS or (tag == "header" and not self._inside())
+        furniture = furniture or (bool(attrs) and _is_furniture(tag, attrs, self._inside()))
         self.open.append((tag, furniture))
+        if tag in HOLDER_TAGS:
+            self.elements += 1
+            self.holders.append(self.elements)
+        self.count[tag] = self.count.get(tag, 0) + 1
         self.furniture += furniture
-        self.articles += tag in ("article", "main")
-        if tag == "a":
-            self.in_link += 1
-            self.links += 1
+        self.links += tag == "a" and not self.furniture
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+        # An element like <svg/> is complete and has no text.
+        if tag not in NEVER_TEXT_TAGS:
+            self.handle_starttag(tag, attrs)
 
     def _close_implied(self, tag):
         """A block ends an open paragraph, a list item ends the item before it."""
         ends = ("p", "li") if tag == "li" else ("p",)
+        if not any(self.count.get(name) for name in ends):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             name = self.open[at][0]
             if name in ends:
@@ -113,13 +144,16 @@ class _Lines(HTMLParser):
     def _close_to(self, at):
         while len(self.open) > at:
             tag, furniture = self.open.pop()
+            if tag in HOLDER_TAGS:
+                self.holders.pop()
+            self.count[tag] -= 1
             self.furniture -= furniture
-            self.articles -= tag in ("article", "main")
-            self.in_link -= tag == "a"
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self._end_line()
+        if not self.count.get(tag):
+            return  # a stray end tag
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self._close_to(at)
@@ -128,30 +162,35 @@ class _Lines(HTMLParser):
                 return  # a stray inline end tag closes nothing outside its article
 
     def handle_data(self, data):
-        self.parts.append(data)
-        if self.in_link:
+        self._add(data)
+        if self.count.get("a") and not self.furniture:
             self.linked += len(data)
 
+    def _add(self, text: str):
+        if self.furniture:
+            self.dropped = self.dropped or not text.isspace()
+        else:
+            self.parts.append(text)
+
     def parse_marked_section(self, i, report=1):
         end = self.rawdata.find(">", i)
         return end + 1 if end >= 0 else -1
 
     def _end_line(self):
-        if not self.parts:
+        if not self.parts and not self.dropped:
             return
-        text = " ".join("".join(self.parts).split())
-        menu = self.links > 1 and self.linked >= 0.8 * len(text) or (
-            self.links and self.linked >= 0.8 * len(text) and any(tag == "li" for tag, _ in self.open)
-        )
-        if text:
-            if self.furniture:
-                if not self.articles:
-                    self.lines.append(("", False))
-            elif menu and not self.articles:
-                self.lines.append(("", False))
-            else:
-                self.lines.append((text, self.articles > 0))
-        self.parts = []
+        text, inside = " ".join("".join(self.parts).split()), self._inside()
+        menu = self.links and self.linked >= 0.8 * len(text) and (self.links > 1 or self.count.get("li", 0) > 0)
+        if text and (inside or not menu):
+            holder = self.holders[-1]
+            # Adverts and lists of links between blocks of one element don't end its text.
+            if holder != self.holder or self.blank < WINDOW:
+                self.lines += [("", False)] * self.blank
+            self.lines.append((text, inside))
+            self.holder, self.blank = holder, 0
+        elif (text or self.dropped) and not inside:
+            self.blank += 1
+        self.parts, self.dropped = [], False
         self.links = self.linked = 0
 
     def finish(self):
@@ -161,9 +200,10 @@ class _Lines(HTMLParser):
 
 
 def text_between_surge_and_dive(lines: list[str]) -> list[str]:
-    """The lines of every text whose window sum surges high enough.
+    """The lines from the first text whose window sum surges high enough to the last.
 
-    A text is a run of lines without ``WINDOW`` blank lines in a row.
+    A text is a run of lines without ``WINDOW`` blank lines in a row. Short ones
+    between two that surge belong to the article.
     """
     runs, blank = [[]], 0
     for line in lines:
@@ -179,7 +219,8 @@ def text_between_surge_and_dive(lines: list[str]) -> list[str]:
         peaks.append(max((sum(lengths[i : i + WINDOW]) for i in range(len(lengths))), default=0))
     highest = max(peaks)
     surge = min(highest, max(SURGE_CHARS, SURGE_SHARE * highest))
-    return [line for run, peak in zip(runs, peaks) if peak and peak >= surge for line in run if line]
+    high = [at for at, peak in enumerate(peaks) if peak and peak >= surge]
+    return [line for run in runs[high[0] : high[-1] + 1] for line in run if line] if high else []
 
 
 def extract_text(html: str | None) -> str:
@@ -189,9 +230,11 @@ def extract_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html)
     lines = parser.finish()
-    if any(inside for _, inside in lines):
-        # Where the page marks its article, text around it weighs nothing.
-        lines = [(text if inside else "", inside) for text, inside in lines]
+    marked, outside = (sum(len(text) for text, inside in lines if inside == hinted) for hinted in (True, False))
+    if marked:
+        # What lies around the main text weighs nothing.
+        chosen = marked * OUTSIDE_WINS >= outside
+        lines = [(text if inside == chosen else "", inside) for text, inside in lines]
     return "\n".join(text_between_surge_and_dive([text for text, _ in lines]))
 
 

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -24,6 +25,7 @@ from spendstate.llm import (
     weak_quality,
 )
 from spendstate.llm import simhash as simhash_operator
+from spendstate.llm.columns import share_of
 
 WORDS = "alpha Beta gamma délta epsilon zeta éta theta iota kappa lambda mu nu xi omicron".split()
 
@@ -68,6 +70,35 @@ def test_pages_without_article_markup_keep_the_dense_text():
     assert found.startswith("A long") and found.endswith("Coda.")
 
 
+LONG = ("A long paragraph of plain text that goes on. " * 6).strip()
+LINKS = "<ul>" + "<li><a href=x>More</a></li>" * 3 + "</ul>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    {
+        "script in a sentence": ('<p>Hello<script>var t="x";</script> world</p>', "Hello world"),
+        "advert in a sentence": (f'<p>{LONG}<span class="ad">Buy</span></p>', LONG),
+        "head": (f"<html><head><title>T</title><style>p{{}}</style></head><body><p>{LONG}</p>", LONG),
+        "teasers": (f"<article>One teaser</article><article>Another</article><div><p>{LONG}</p></div>", LONG),
+        "links between": (f"<div><p>{LONG}</p>{LINKS}<p>End.</p></div>", f"{LONG}\nEnd."),
+        "adverts between": (f"<div><p>{LONG}</p>{'<div class=ad>x</div>' * 3}<p>End.</p></div>", f"{LONG}\nEnd."),
+        "nested comment": (f"<article><p>{LONG}</p><article class=comment>No!</article></article>", LONG),
+        "empty element": ("<p>One <svg/> two</p><p>three</p>", "One two\nthree"),
+        "share price": (f'<p>{LONG}</p><p class="share-price">It rose.</p>', f"{LONG}\nIt rose."),
+    }.values(),
+)
+def test_pages_of_many_kinds(page, text):
+    assert html_extract.extract_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<b>" * 80_000 + "</i>" * 80_000, "<div>" + "<b>" * 40_000 + "x<hr>" * 40_000])
+def test_broken_markup_takes_linear_time(page):
+    started = time.process_time()
+    html_extract.extract_text(page)
+    assert time.process_time() - started < 5
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "a"), (2, "", "b"), (3, "plain", "c"), (4, "<p", "d"), (5, "<![x]><p>a<!-- open", "e"), (6, "<nav>m", "f")]
     df = spark.createDataFrame(pages, "page_id int, html string, text string")
@@ -219,7 +250,7 @@ def test_languages(spark, nothing):
     filters = language.learn_languages(df.where("doc_id < 40"))
     found = language.add_language(df.where("doc_id >= 40"), filters).collect()
     assert all(r["lang"] == r["lang_pred"] and 0.5 < r["score"] <= 1 for r in found)
-    assert [language.identify(t, filters) for t in (None, "", "12 %")] == [("und", 0.0)] * 3
+    assert [language.identify(t, filters) for t in (None, "", "12 %", "½ ²")] == [("und", 0.0)] * 4
     assert language.learn_languages(df.where("false")).languages == []
 
 
@@ -229,6 +260,22 @@ def test_unlabelled_documents_with_letters_are_kept(spark):
     assert sorted(r["doc_id"] for r in language.keep_identified(df).collect()) == [1, 2]
 
 
+def test_languages_without_labels_are_dropped(spark):
+    rng = random.Random(3)
+    known = [" ".join("".join(rng.choices(["lo", "mi", "ra", "ten"], k=3)) for _ in range(30)) for _ in range(40)]
+    rows = [(n, text, "aa") for n, text in enumerate(known)]
+    rows += [(100, "Это другой язык", None), (101, "buv kwex jud gwyp " * 9, None), (102, "1 ½", None), (103, known[0], None)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r["doc_id"] for r in language.keep_identified(df).collect()} == {*range(40), 103}
+
+
+def test_a_tiny_share_is_not_rounded_to_nothing(spark):
+    rows = spark.range(3_000_000)
+    assert 0 < share_of(rows, "id", 5e-6).count() < 60
+    assert share_of(rows, "id", 1.0).count() == 3_000_000
+    assert abs(share_of(rows, "id", 0.1).count() - 300_000) < 5000
+
+
 def test_toxicity(spark):
     rng = random.Random(3)
     rows, labels = [], []
