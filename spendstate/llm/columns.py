@@ -95,6 +95,11 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def share_of(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """A fixed share of ``rows``, chosen by a hash of ``key``; however small, it isn't rounded to nothing."""
+    return rows.where(F.xxhash64(key) <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+
+
 def splittable(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt out anew, so that a join on ``keys`` shuffles both its sides.
 

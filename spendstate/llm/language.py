@@ -7,7 +7,6 @@ counts are corrected for the filters' false positives, and the highest decides.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstate.llm.columns import add_columns, prepare_text_session, shared
+from spendstate.llm.columns import add_columns, prepare_text_session, share_of, shared
 
 UNDETERMINED = "und"
 GRAM_BYTES = 4
@@ -25,7 +24,8 @@ MAX_TRAINING_DOCUMENTS = 20_000
 # An n-gram belongs to the languages where it is at least this share as frequent
 # as in the language that uses it most.
 MIN_SHARE = 0.25
-LETTER = re.compile(r"[^\W\d_]")
+# A text with a smaller share of known n-grams is in a language that wasn't learned.
+KNOWN_SHARE = 0.25
 # ASCII characters that aren't letters separate words; all other bytes stay.
 TO_SPACES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -61,7 +61,7 @@ def learn_languages(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUM
     prepare_text_session(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     share = min(1.0, max_documents / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = share_of(rows, "text", share)
 
     def count(batches):
         for batch in batches:
@@ -93,9 +93,13 @@ def learn_languages(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUM
     return LanguageFilters(languages, slots, fill)
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def identify(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
     """The language of a text and the corrected share of its n-grams found in it."""
-    if not text or not filters.languages or not LETTER.search(text):
+    if not text or not filters.languages or not has_letter(text):
         return UNDETERMINED, 0.0
     first, second = _places(grams(text))
     hits = []
@@ -133,12 +137,13 @@ def add_language(documents: DataFrame, filters: LanguageFilters, text: str = "te
     return add_columns(documents, text, "lang_pred string, score double", compute).drop(text)
 
 
-def keep_identified(documents: DataFrame) -> DataFrame:
-    """``documents`` without those whose language can't be determined.
+def keep_identified(documents: DataFrame, known_share: float = KNOWN_SHARE) -> DataFrame:
+    """``documents`` without those in a language that their labels don't cover.
 
-    Learns from the documents' own ``lang`` labels. Without any label to learn
-    from, only texts that are null or have no letter are dropped. Rows with a null
-    doc_id are judged by their text alone, like all others.
+    Learns from the documents' own ``lang`` labels. A text goes if less than
+    ``known_share`` of its n-grams are known in any learned language, if it is null or
+    if it has no letter. Without any label to learn from, only the last two go. Rows
+    with a null or repeated doc_id are judged by their text alone, like all others.
     """
     filters = learn_languages(documents)
     sent = shared(documents.sparkSession, filters)
@@ -148,8 +153,9 @@ def keep_identified(documents: DataFrame) -> DataFrame:
 
         def kept(text):
             if not learned.languages:
-                return bool(text and LETTER.search(text))
-            return identify(text, learned)[0] != UNDETERMINED
+                return bool(text and has_letter(text))
+            lang, score = identify(text, learned)
+            return lang != UNDETERMINED and score >= known_share
 
         for batch in batches:
             texts = batch.column("text").to_pylist()

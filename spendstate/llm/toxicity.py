@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstate.llm.columns import add_columns, prepare_text_session, shared, stored
+from spendstate.llm.columns import add_columns, prepare_text_session, share_of, shared, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 # At most about this many labelled texts are learned from.
@@ -144,7 +144,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX
     judged = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     judged = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, max_texts / max(1, judged.count()))
-    judged = judged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    judged = share_of(judged, "doc_id", share)
     rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(judged), "doc_id")
     texts = stored(_without_copies(rows), "toxicity-texts")
 

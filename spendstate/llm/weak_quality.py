@@ -14,9 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendstate.llm.columns import add_columns, prepare_text_session
+from spendstate.llm.columns import add_columns, prepare_text_session, share_of
 
 GOOD, BAD, ABSTAIN = 1, 0, -1
 HASH_BITS = 16
@@ -149,6 +148,8 @@ def count_vote_patterns(documents: DataFrame, text: str = "text") -> dict[str, i
 def learn_quality(documents: DataFrame) -> np.ndarray:
     """Train the scorer's weights on ``text``; no labels are read.
 
+    An empty table gives weights of zero, by which every text is of quality 0.5.
+
     Vote patterns are counted over all documents. The weights are the mean of
     what ``TRAINERS`` tasks learn from disjoint parts of a sample.
     """
@@ -156,8 +157,7 @@ def learn_quality(documents: DataFrame) -> np.ndarray:
     patterns = count_vote_patterns(documents)
     posterior, _ = estimate_accuracies(patterns)
     share = min(1.0, MAX_TRAINING_TEXTS / max(1, sum(patterns.values())))
-    version = F.xxhash64(F.coalesce("text", F.lit("")))
-    sample = documents.select("text").where(F.pmod(version, F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = share_of(documents.select("text"), "text", share)
     labels = spark.sparkContext.broadcast(posterior)
 
     def train(batches):
