@@ -189,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     named = distinct.join(linked, "node", "left").select(
         "simhash", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(named, "simhash", "left").select(
+    return prints.join(splittable(named, "simhash"), "simhash", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

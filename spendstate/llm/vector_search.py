@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendstate.llm.columns import prepare_text_session
+from spendstate.llm.columns import prepare_text_session, stored
 
 LEAF = 512
 # Vectors of one tree, and queries that are sent to the executors at once.
@@ -120,7 +120,7 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 5) ->
     (from 1), vec_id and score; ties go to the smaller vec_id, and fewer than
     ``k`` candidates give fewer rows. Scores must fit in 64 bits.
 
-    Queries are sent to all shards in passes of bounded size; each shard returns
+    Rows that repeat a vec_id are candidates of their own. Queries are sent to all shards in passes of bounded size; each shard returns
     at most ``k`` rows per query.
     """
     prepare_text_session(candidates.sparkSession)
@@ -130,7 +130,8 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 5) ->
     found = None
     for number in range(passes):
         mine = F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number
-        part = _search_pass(candidates, queries.where(mine), k)
+        # Written out, so that only one pass at a time holds its queries.
+        part = stored(_search_pass(candidates, queries.where(mine), k), "nearest-vectors")
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
