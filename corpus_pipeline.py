@@ -3,6 +3,10 @@
 Every stage takes the documents that the one before it kept. ``run`` writes each
 stage's result to the cluster's shared folder and reads it back for the next, so
 a stage never repeats its predecessors' work.
+
+Every stage takes an empty table. A null text counts as an empty one, which the first
+stage drops. Rows with a null doc_id and rows that repeat one are kept or dropped by
+their text; near duplicates are only dropped by their doc_id, so those rows stay there.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from spendstate.llm.jobs import tokenizer_file
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be determined."""
+    """Drop documents in a language that no label covers, and those without a letter."""
     return language.keep_identified(docs)
 
 
