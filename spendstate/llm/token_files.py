@@ -32,6 +32,10 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = len(COUNTS) - 1
 WIDTHS = 60 // COUNTS
 
+# Text of one shard. A task remembers the words that it has encoded, so larger shards
+# take less time for each text.
+SHARD_BYTES = 48 << 20
+
 FILE_COLUMNS = "doc_id bigint, n_tokens bigint, words binary, block_starts binary, shard int, shard_start bigint"
 
 
@@ -231,15 +235,18 @@ def write_token_files(
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A
     null or empty text has no ids but the end id. Rows that repeat a doc_id are
     each written. The texts are range-partitioned by doc_id, so shard ``k``
-    holds smaller ids than shard ``k + 1``. ``folder`` must not exist yet.
+    holds smaller ids than shard ``k + 1``; by default there is one for every
+    ``SHARD_BYTES`` of text. ``folder`` must not exist yet.
     """
     spark = prepare_text_session(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     keys = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = rows.repartitionByRange(shards, *keys) if shards else rows.repartitionByRange(*keys)
-    ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    if not shards:
+        size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+        shards = size // SHARD_BYTES + 1
+    ordered = rows.repartitionByRange(shards, *keys).sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def run(batches):
         from pyspark import TaskContext
