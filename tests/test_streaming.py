@@ -52,13 +52,14 @@ def test_snapshot_job_restart_keeps_pinned_seed(spark, scratch):
     paths = StreamPaths(scratch)
     topic = f"{scratch}/topic"
     publish_segments(_messages(spark, BATCH_1), topic, 1)
-    ltv.run_snapshot_job(spark, _history(spark, HISTORY_ROWS), topic, paths)
+    # One micro-batch a run: within it a user's messages are taken in order of publication.
+    ltv.run_snapshot_job(spark, _history(spark, HISTORY_ROWS), topic, paths, files_per_trigger=None)
     publish_segments(_messages(spark, BATCH_2), topic, 1)
     bad = spark.createDataFrame([("m7", T0, "sub", {}, '{"uid":"b"')], MESSAGES)
     publish_segments(bad, topic, 1)
     # The archive grows between the runs; the restarted run keeps the pinned seed.
     grown = _history(spark, HISTORY_ROWS + [("a", 1000.0)])
-    ltv.run_snapshot_job(spark, grown, topic, paths)
+    ltv.run_snapshot_job(spark, grown, topic, paths, files_per_trigger=None)
 
     changes = jobs.read_changelog(spark, paths)
     per_message = {r.message_id: (round(r.total, 6), r.cnt, r.origin) for r in changes.collect()}
