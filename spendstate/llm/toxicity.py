@@ -1,7 +1,9 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
 Each word's log-odds between toxic and clean texts are estimated with a Dirichlet
-prior, so rare words need more evidence. Words without evidence cost a little.
+prior, so rare words need more evidence. So are those of word beginnings, which stand
+for inflected forms and compounds too rare to judge by themselves. Words without
+evidence cost a little.
 One linear scan finds every maximal segment of a text. Extreme-value statistics
 say how likely a clean text of that length holds a segment as good, which makes
 texts of all lengths comparable; a logistic fit turns that into a probability.
@@ -28,6 +30,8 @@ MAX_TRAINING_TEXTS = 40_000
 # word, so that a word never seen in clean texts still needs several toxic ones.
 PRIOR_WORDS = 1000.0
 PRIOR_EACH = 0.5
+# Longer words also count by their first letters.
+STEM_LETTERS = 4
 # What a word without evidence costs.
 COST = 0.2
 # A word scores if its log-odds are this many standard deviations above zero.
@@ -40,7 +44,7 @@ SKETCH_HASHES = 4
 
 @dataclass
 class ToxicityModel:
-    """Word scores, extreme-value parameters and the logistic calibration."""
+    """Scores of words and stems, extreme-value parameters and the logistic calibration."""
 
     scores: dict[str, float]
     decay: float = 1.0
@@ -76,6 +80,21 @@ def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, floa
     return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
+def _stem(word: str) -> str:
+    """The term that a word's beginning counts as; the hyphen keeps it apart from whole words."""
+    return word[:STEM_LETTERS] + "-"
+
+
+def scoring_words(words: list[str], scores: dict[str, float]) -> list[tuple[int, float]]:
+    """Positions and scores of the words with evidence, their own or their stem's, whichever is higher."""
+    found = {}
+    for word in set(words):
+        score = max(scores.get(word, 0.0), scores.get(_stem(word), 0.0) if len(word) > STEM_LETTERS else 0.0)
+        if score:
+            found[word] = score
+    return [(at, found[word]) for at, word in enumerate(words) if word in found] if found else []
+
+
 def _chance(score: float, n_words: int, model: ToxicityModel) -> float:
     """Natural log of the expected number of such segments in a clean text."""
     return math.log(model.scale * max(n_words, 1)) - model.decay * score
@@ -87,10 +106,8 @@ def assess(text: str | None, model: ToxicityModel) -> tuple[float, list[tuple[in
     Evidence adds up over the passages: minus the log chance of each.
     """
     words = WORD.findall(text.lower()) if text else []
-    known = model.scores
-    hits = [(at, known[word]) for at, word in enumerate(words) if word in known]
     evidence, passages = 0.0, []
-    for first, last, score in maximal_segments(hits):
+    for first, last, score in maximal_segments(scoring_words(words, model.scores)):
         chance = _chance(score, len(words), model)
         if chance < 0:
             evidence -= chance
@@ -152,8 +169,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX
         for batch in batches:
             times: dict[str, list[int]] = {}
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for word in set(WORD.findall(text.lower())):
-                    times.setdefault(word, [0, 0])[toxic] += 1
+                words = set(WORD.findall(text.lower()))
+                for term in words | {_stem(word) for word in words if len(word) > STEM_LETTERS}:
+                    times.setdefault(term, [0, 0])[toxic] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(times)), *(pa.array([v[k] for v in times.values()], pa.int64()) for k in (0, 1))],
                 names=["word", "clean", "toxic"],
@@ -206,8 +224,7 @@ def _calibrated(texts: DataFrame, model: ToxicityModel, spark) -> ToxicityModel:
 
     def best_scaled(text, of):
         words = WORD.findall(text.lower())
-        hits = [(at, of.scores[w]) for at, w in enumerate(words) if w in of.scores]
-        best = max((s for _, _, s in maximal_segments(hits)), default=0.0)
+        best = max((s for _, _, s in maximal_segments(scoring_words(words, of.scores))), default=0.0)
         # Gumbel: the mean of exp(-decay * best) * words estimates 1 / scale.
         return math.exp(-of.decay * best) * max(1, len(words))
 

@@ -294,6 +294,20 @@ def test_toxicity(spark):
     assert toxicity.learn_toxicity(documents, table.where("false")).scores == {}
 
 
+def test_unseen_forms_of_toxic_words_are_recognised(spark):
+    rng = random.Random(7)
+    rows = []
+    for n in range(400):
+        words = [f"{rng.choice(WORDS)}{rng.choice('abcdefgh')}{rng.choice('klmnop')}" for _ in range(40)]
+        if n % 4 == 0:
+            words[5], words[9] = (f"vile{''.join(rng.choices('aeioubdfg', k=6))}" for _ in range(2))
+        rows.append((n, " ".join(words), int(n % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.where("doc_id < 300").select("doc_id", "toxic"))
+    found = toxicity.add_toxicity(table.where("doc_id >= 300"), model).collect()
+    assert all((row["score"] >= 0.7) == bool(row["toxic"]) for row in found)
+
+
 def test_only_copies_with_the_same_label_are_learned_once(spark):
     rng = random.Random(1)
     passage = " ".join(rng.choices(WORDS, k=30))
