@@ -24,7 +24,7 @@ from spendstate.sources.lookup_store import LookupStore
 from spendstate.sources.tables import Tables, read_history
 from spendstate.sources.topic import message_sink as write_messages
 from spendstate.sources.topic import publish_segments, read_topic
-from spendstate.streaming import jobs, ltv
+from spendstate.streaming import jobs, ltv, sessions
 from spendstate.streaming.alerts import raise_alerts, read_alerts
 from spendstate.streaming.archive import ARCHIVE_COLUMNS, archive_rows
 from spendstate.streaming.jobs import StreamPaths
@@ -262,6 +262,34 @@ def stream_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/batch-*")
 
 
+def purchase_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's live purchases as shopping sessions; late ones go to their own table.
+
+    The topic is published in slices of time. The stream stops after each slice and
+    goes on from its checkpoint with the next. A heartbeat a day later ends the last sessions.
+    """
+    messages = open_tables(spark, tables_dir).messages()
+    paths = StreamPaths(new_run_dir(spark, "purchase-sessions"))
+    topic = f"{paths.root}/topic"
+
+    def apply(published: DataFrame, files: int) -> None:
+        publish_segments(published, topic, files)
+        jobs.run_to_end(lambda: sessions.start_sessions(read_topic(spark, topic, None), paths))
+
+    count, last = messages.agg(F.count(F.lit(1)), F.max("publish_time")).first()
+    slices = max(MIN_BATCHES, -(-count // BATCH_MESSAGES))
+    at = messages.select(F.unix_micros("publish_time").cast("double").alias("at"))
+    cuts = at.approxQuantile("at", [n / slices for n in range(1, slices)], 0.1 / slices)
+    edges = [None, *(F.timestamp_micros(F.lit(int(cut))) for cut in sorted(set(cuts))), None]
+    for start, end in zip(edges, edges[1:]):
+        part = messages if start is None else messages.where(F.col("publish_time") >= start)
+        apply(part if end is None else part.where(F.col("publish_time") < end), _files_per_trigger(spark))
+    if last is not None:
+        apply(sessions.heartbeat(spark, last + dt.timedelta(days=1)), 1)
+    jobs.run_to_end(lambda: sessions.start_late_purchases(read_topic(spark, topic, _files_per_trigger(spark)), paths))
+    return sessions.read_sessions(spark, paths)
+
+
 def republish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages forwarded once each as compact JSON, exactly once."""
     tables, paths, topic = _deploy(spark, tables_dir, "republish")

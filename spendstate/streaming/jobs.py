@@ -90,21 +90,24 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+def state_partitions(
+    spark: SparkSession, partitions: int | None = None, more: dict[str, str] | None = None
+) -> Iterator[int]:
     """Start stateful queries with ``partitions`` state partitions.
 
     A streaming query fixes its shuffle partition count -- the number of state
     store partitions -- when it first starts, and keeps it in its checkpoint.
     The default is the cluster's parallelism rather than the batch setting,
     which adaptive execution would shrink for batch jobs but not for streams.
-    State is kept in RocksDB, so it may outgrow the executors' memory. Session
-    settings are changed only while the query starts (the query takes its own
+    State is kept in RocksDB, so it may outgrow the executors' memory. ``more`` holds
+    further settings for the query. Session settings are changed only while the query starts (the query takes its own
     copy of the session) and restored afterwards.
     """
     count = partitions or parallelism(spark)
     settings = {
         "spark.sql.shuffle.partitions": str(count),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+        **(more or {}),
     }
     previous = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
