@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ MAX_TRAINING_TEXTS = 40_000
 # word, so that a word never seen in clean texts still needs several toxic ones.
 PRIOR_WORDS = 1000.0
 PRIOR_EACH = 0.5
-# Longer words also count by their first letters.
+# Words of at least so many letters also count by their first ones.
 STEM_LETTERS = 4
 # What a word without evidence costs.
 COST = 0.2
@@ -47,6 +47,7 @@ class ToxicityModel:
     """Scores of words and stems, extreme-value parameters and the logistic calibration."""
 
     scores: dict[str, float]
+    stems: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0
     scale: float = 1.0
     slope: float = 0.0
@@ -80,19 +81,14 @@ def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, floa
     return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
-def _stem(word: str) -> str:
-    """The term that a word's beginning counts as; the hyphen keeps it apart from whole words."""
-    return word[:STEM_LETTERS] + "-"
-
-
-def scoring_words(words: list[str], scores: dict[str, float]) -> list[tuple[int, float]]:
+def scoring_words(words: list[str], model: ToxicityModel) -> list[tuple[int, float]]:
     """Positions and scores of the words with evidence, their own or their stem's, whichever is higher."""
-    found = {}
-    for word in set(words):
-        score = max(scores.get(word, 0.0), scores.get(_stem(word), 0.0) if len(word) > STEM_LETTERS else 0.0)
-        if score:
-            found[word] = score
-    return [(at, found[word]) for at, word in enumerate(words) if word in found] if found else []
+    scores, stems = model.scores, model.stems
+    return [
+        (at, max(scores.get(word, 0.0), stems.get(word[:STEM_LETTERS], 0.0)))
+        for at, word in enumerate(words)
+        if word in scores or word[:STEM_LETTERS] in stems
+    ]
 
 
 def _chance(score: float, n_words: int, model: ToxicityModel) -> float:
@@ -107,7 +103,7 @@ def assess(text: str | None, model: ToxicityModel) -> tuple[float, list[tuple[in
     """
     words = WORD.findall(text.lower()) if text else []
     evidence, passages = 0.0, []
-    for first, last, score in maximal_segments(scoring_words(words, model.scores)):
+    for first, last, score in maximal_segments(scoring_words(words, model)):
         chance = _chance(score, len(words), model)
         if chance < 0:
             evidence -= chance
@@ -170,7 +166,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX
             times: dict[str, list[int]] = {}
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = set(WORD.findall(text.lower()))
-                for term in words | {_stem(word) for word in words if len(word) > STEM_LETTERS}:
+                # A hyphen, which no word holds, marks the stems.
+                for term in words | {word[:STEM_LETTERS] + "-" for word in words if len(word) >= STEM_LETTERS}:
                     times.setdefault(term, [0, 0])[toxic] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(times)), *(pa.array([v[k] for v in times.values()], pa.int64()) for k in (0, 1))],
@@ -188,8 +185,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = MAX
     odds = F.log(of_toxic / (toxic + PRIOR_WORDS - of_toxic)) - F.log(of_clean / (clean + PRIOR_WORDS - of_clean))
     scored = counts.select("word", "clean", odds.alias("odds"), F.sqrt(1 / of_toxic + 1 / of_clean).alias("sd"))
     chosen = scored.where((F.col("odds") >= MIN_DEVIATIONS * F.col("sd")) & (F.col("toxic") > 1)).collect()
-    model = ToxicityModel({r["word"]: r["odds"] for r in chosen if r["odds"] > COST})
-    if not model.scores:
+    terms = {r["word"]: r["odds"] for r in chosen if r["odds"] > COST}
+    model = ToxicityModel(
+        {term: odds for term, odds in terms.items() if term[-1] != "-"},
+        {term[:-1]: odds for term, odds in terms.items() if term[-1] == "-"},
+    )
+    if not terms:
         return model
     model.decay = _decay([(r["odds"], r["clean"] / clean) for r in chosen if r["odds"] > COST])
     return _calibrated(texts, model, spark)
@@ -224,7 +225,7 @@ def _calibrated(texts: DataFrame, model: ToxicityModel, spark) -> ToxicityModel:
 
     def best_scaled(text, of):
         words = WORD.findall(text.lower())
-        best = max((s for _, _, s in maximal_segments(scoring_words(words, of.scores))), default=0.0)
+        best = max((s for _, _, s in maximal_segments(scoring_words(words, of))), default=0.0)
         # Gumbel: the mean of exp(-decay * best) * words estimates 1 / scale.
         return math.exp(-of.decay * best) * max(1, len(words))
 
