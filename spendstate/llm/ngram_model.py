@@ -1,18 +1,20 @@
 """Log probabilities of texts under a smoothed bigram model of a corpus.
 
-The n-gram counts lie in a log-frequency Bloom filter. A count is kept as its level,
-rising with its logarithm, and an n-gram enters the filter once for each level up to
+The counts of word pairs lie in a log-frequency Bloom filter. A count is kept as its
+level, rising with its logarithm, and a pair enters the filter once for each level up to
 its own; asking for one level after another until one is missing gives the level back.
+Single words are counted exactly. No pair occurs more often than its words, which
+uncovers most pairs that only seem to be in the filter.
 
 The probability of word w after word u, with a prior of ``STRENGTH`` words that follow
 the words' own frequencies p(w), is
 
     (count(u, w) + STRENGTH * p(w)) / (count(u) + STRENGTH).
 
-Its logarithm is a difference of two terms, each about n-grams of one word. So the
-filter is cut into slices by word, and each slice adds its own terms to a text's score.
-The filter grows with the corpus, while tasks hold ``SLICES_PER_PASS`` slices at most: a
-larger filter takes several passes over the texts.
+Its logarithm is a difference of two terms, each about n-grams of one word. So filter and
+word counts are cut into slices by word, and the n-grams of the texts are sent to the
+slice that knows them. Each slice adds its own terms to a text's score. More text makes
+more slices, not larger ones.
 
 Words are told apart by 64-bit hashes.
 """
@@ -35,11 +37,11 @@ STRENGTH = 1000.0
 FREQUENT = 1 << 17
 # Text whose n-grams share a bucket of the filter, and bytes of a slice of it.
 BUCKET_BYTES = 16 << 20
-SLICE_BYTES = 16 << 20
-SLICES_PER_PASS = 8
-# The smallest count of each level: small counts have levels of their own. An n-gram
-# seen once tells nearly as little as an unseen one and would take most of the filter.
-LEVELS = np.unique(np.ceil(2 * 1.4 ** np.arange(125)))
+SLICE_BYTES = 8 << 20
+# Tokens that a slice looks up at once.
+TOKENS_AT_ONCE = 1 << 19
+# The smallest count of each level: small counts have levels of their own.
+LEVELS = np.unique(np.ceil(1.4 ** np.arange(127)))
 BITS_PER_ENTRY, PROBES = 16, 5
 # Stands for the end of a text among the hashes of words.
 END = np.uint64(0)
@@ -96,6 +98,14 @@ class Tokens:
         return np.add.reduceat(values, self.starts)
 
 
+def _count_of(words: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts of ``words`` among the sorted words ``known``, 0 for the others."""
+    if not len(known):
+        return np.zeros(len(words), dtype=np.int64)
+    place = np.searchsorted(known, words).clip(max=len(known) - 1)
+    return np.where(known[place] == words, counts[place], 0)
+
+
 @dataclass
 class Homes:
     """Where n-grams are kept: a pair with its second word, unless that is frequent."""
@@ -106,10 +116,7 @@ class Homes:
 
     def count(self, words: np.ndarray) -> np.ndarray:
         """Counts of the frequent ones among ``words``, 0 for the others."""
-        if not len(self.frequent):
-            return np.zeros(len(words), dtype=np.int64)
-        place = np.searchsorted(self.frequent, words).clip(max=len(self.frequent) - 1)
-        return np.where(self.frequent[place] == words, self.counts[place], 0)
+        return _count_of(words, self.frequent, self.counts)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> HALF) * np.uint64(self.buckets) >> HALF).astype(np.int64)
@@ -117,10 +124,9 @@ class Homes:
 
 @dataclass
 class NgramModel:
-    """A fitted model: exact word counts, and the filter's buckets in ``filters``."""
+    """A fitted model: the filter's buckets with the counts of their words in ``buckets``."""
 
-    words: DataFrame
-    filters: DataFrame
+    buckets: DataFrame
     homes: Homes
     slices: int
     tokens: int
@@ -141,7 +147,7 @@ def make_filter(hashes: np.ndarray, counts: np.ndarray) -> bytes:
 
     All bits of an entry lie in one 64-bit word, so a look-up reads memory once.
     """
-    levels = np.searchsorted(LEVELS, counts, side="right")  # 0: left out
+    levels = np.searchsorted(LEVELS, counts, side="right")
     size = np.uint64(-(-int(levels.sum()) * BITS_PER_ENTRY // 64))
     words = np.zeros(int(size), dtype=np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -188,6 +194,11 @@ def _batch(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns)
 
 
+def _joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all values of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
 def learn_ngrams(texts: DataFrame, frequent: int = FREQUENT, bucket_bytes: int = BUCKET_BYTES, slice_bytes: int = SLICE_BYTES) -> NgramModel:
     """Count the words and pairs of words of all ``texts`` (a column ``text``).
 
@@ -224,7 +235,7 @@ def learn_ngrams(texts: DataFrame, frequent: int = FREQUENT, bucket_bytes: int =
             hashes, pairs = tokens.vocabulary[tokens.codes], tokens.pairs()
             home = homes.of(np.where(rare, hashes, pairs))
             # A bucket in the upper half, a fingerprint in the lower one.
-            keys = np.concatenate([pairs, hashes[rare]]) & LOW | np.concatenate([home, home[rare]]).astype(np.uint64) << HALF
+            keys = pairs & LOW | home.astype(np.uint64) << HALF
             keys, counts = _added_up(keys, np.ones(len(keys), dtype=np.int64))
             buckets, first = np.unique(keys >> HALF, return_index=True)
             ends = [*first[1:].tolist(), len(keys)]
@@ -235,98 +246,76 @@ def learn_ngrams(texts: DataFrame, frequent: int = FREQUENT, bucket_bytes: int =
                 "counts": [counts[a:b].tobytes() for a, b in zip(first, ends)],
             })
 
-    def fill(parts: pa.Table) -> pa.Table:
-        prints, counts = (np.frombuffer(b"".join(parts.column(c).to_pylist()), dtype=np.uint32) for c in ("prints", "counts"))
+    def fill(parts: pa.Table, words: pa.Table) -> pa.Table:
+        prints, counts = (_joined(parts.column(c), np.uint32) for c in ("prints", "counts"))
         prints, counts = _added_up(prints, counts.astype(np.int64))
-        return pa.table({"bucket": parts.column("bucket")[:1], "bits": [make_filter(prints.astype(np.uint64), counts)]})
+        known = words.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        return pa.table({
+            "bucket": parts.column("bucket")[:1],
+            "bits": [make_filter(prints.astype(np.uint64), counts)],
+            "words": [known[order].tobytes()],
+            "counts": [words.column("n").to_numpy()[order].tobytes()],
+        })
 
     ngrams = texts.mapInArrow(count_ngrams, "bucket bigint, prints binary, counts binary")
-    filters = stored(ngrams.groupBy("bucket").applyInArrow(fill, "bucket bigint, bits binary"), "ngram-filter")
-    filter_bytes = filters.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
-    return NgramModel(words, filters, homes, min(homes.buckets, filter_bytes // slice_bytes + 1), total, distinct)
+    home = F.shiftrightunsigned(F.shiftrightunsigned("word", 32) * homes.buckets, 32)
+    others = words.where(F.col("n") <= total / frequent).select(home.alias("bucket"), "word", "n")
+    filled = ngrams.groupBy("bucket").cogroup(others.groupBy("bucket")).applyInArrow(
+        fill, "bucket bigint, bits binary, words binary, counts binary"
+    )
+    buckets = stored(filled, "ngram-filter")
+    filter_bytes = buckets.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
+    return NgramModel(buckets, homes, min(homes.buckets, filter_bytes // slice_bytes + 1), total, distinct)
 
 
-def _word_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Each text's tokens, those that the model has seen, and their sum of log10(count + 1).
+def _look_up(
+    asked: pa.RecordBatch, part: Slice, words: np.ndarray, counts: np.ndarray, outcomes: int
+) -> tuple[np.ndarray, list[bytes]]:
+    """What a slice's n-grams add to the sums of each text that asks for them.
 
-    Frequent words are looked up in place. Only the others are joined with their
-    counts, and none of them is common.
+    Returns the groups of texts, and for each group rows of four numbers: a text's place
+    in the group, its known words, and what to add to its sum of logarithms and its score.
     """
-    homes = model.homes
-
-    def look_up(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            tokens, rows = Tokens(batch.column("text")), batch.num_rows
-            counts = homes.count(tokens.vocabulary)
-            often = counts[tokens.codes] > 0
-            size = len(tokens.vocabulary)
-            places = np.repeat(np.arange(rows) * size, tokens.lengths) + tokens.codes
-            places, times = _added_up(places[~often], np.ones((~often).sum(), dtype=np.int64))
-            ends = pa.array(np.searchsorted(places, np.arange(rows + 1) * size), pa.int32())
-            yield _batch({
-                "doc_id": batch.column("doc_id"),
-                "print": batch.column("print"),
-                "n_tokens": tokens.lengths,
-                "n_known": tokens.sums(often.astype(np.int64)),
-                "logs": tokens.sums(np.log10(counts + 1.0)[tokens.codes]),
-                "words": pa.ListArray.from_arrays(ends, pa.array(tokens.vocabulary.view(np.int64)[places % size])),
-                "times": pa.ListArray.from_arrays(ends, pa.array(times)),
-            })
-
-    key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, print bigint"
-    sums = f"{key}, n_tokens bigint, n_known bigint, logs double"
-    found = stored(texts.mapInArrow(look_up, f"{sums}, words array<bigint>, times array<bigint>"), "word-sums")
-    others = found.select("doc_id", "print", F.explode(F.arrays_zip("words", "times")).alias("of"))
-    others = others.select("doc_id", "print", F.col("of.words").alias("word"), F.col("of.times").alias("times"))
-    others = others.join(model.words, "word").select(
-        "doc_id",
-        "print",
-        F.lit(0).cast("bigint").alias("n_tokens"),
-        F.col("times").alias("n_known"),
-        (F.col("times") * F.log10(F.col("n") + 1)).alias("logs"),
+    sizes = pc.binary_length(asked.column("pairs")).to_numpy() // 4
+    groups, place = np.unique(asked.column("texts").to_numpy(), return_inverse=True)
+    rows = _joined(asked.column("rows"), np.uint16)
+    wide = int(rows.max()) + 1
+    place = np.repeat(place * wide, sizes) + rows
+    exact = _count_of(_joined(asked.column("words"), np.uint64), words, counts)
+    rare = np.repeat(pc.binary_length(asked.column("words")).to_numpy() > 0, sizes)
+    prior = np.empty(len(rare))
+    prior[~rare] = _joined(asked.column("priors"), np.float16)
+    prior[rare] = STRENGTH * (exact + 1) / outcomes
+    pairs = _joined(asked.column("pairs"), np.uint32).astype(np.uint64)
+    seen = part.count(pairs, np.repeat(asked.column("bucket").to_numpy(), sizes))
+    seen[rare] = np.minimum(seen[rare], exact)
+    terms = np.log10(1 + seen / prior)
+    terms[rare] += np.log10(prior[rare]) - np.log10(exact + STRENGTH)
+    known, logs = np.zeros(len(rare)), np.zeros(len(rare))
+    known[rare], logs[rare] = exact > 0, np.log10(exact + 1)
+    texts = np.flatnonzero(np.bincount(place))
+    sums = np.stack([texts % wide, *(np.bincount(place, values)[texts] for values in (known, logs, terms))], axis=1)
+    cuts = np.searchsorted(texts, wide * np.arange(len(groups) + 1))
+    return groups, [sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The sums of a group of texts, with what the slices add to them."""
+    texts = parts.filter(pc.is_valid(parts.column("n_tokens")))
+    added = _joined(parts.column("added").drop_null(), np.float64).reshape(-1, 4)
+    place, row = added[:, 0].astype(np.int64), texts.column("row").to_numpy()
+    known, logs, score = (
+        texts.column(name).to_numpy() + np.bincount(place, added[:, n], len(row))[row]
+        for n, name in enumerate(("n_known", "logs", "score"), 1)
     )
-    return found.drop("words", "times").withColumn("copies", F.lit(1)).unionByName(others.withColumn("copies", F.lit(0)))
-
-
-def _slice_scores(texts: DataFrame, model: NgramModel, numbers: range) -> DataFrame:
-    """What the n-grams in some slices of the filter add to each text's score."""
-    spark, homes = texts.sparkSession, model.homes
-    parts = []
-    for number in numbers:
-        first, last = (homes.buckets * n // model.slices for n in (number, number + 1))
-        rows = model.filters.where(F.col("bucket").between(first, last - 1)).toLocalIterator()
-        held = {row["bucket"]: bytes(row["bits"]) for row in rows}
-        parts.append(spark.sparkContext.broadcast(Slice(first, [held.get(b, b"") for b in range(first, last)])))
-    outcomes = model.tokens + model.distinct + 1
-
-    def score(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            tokens = Tokens(batch.column("text"))
-            words, pairs = tokens.vocabulary, tokens.pairs()
-            exact = homes.count(words)
-            word_home = homes.of(words)
-            home = np.where(exact[tokens.codes] > 0, homes.of(pairs), word_home[tokens.codes])
-            terms = np.zeros(len(pairs))
-            for part in parts:
-                counts, here = exact.astype(np.float64), part.value.holds(word_home)
-                look_up = here & (exact == 0)
-                counts[look_up] = part.value.count(words[look_up], word_home[look_up])
-                # Each token also comes before another one: an end, before a text's first.
-                terms -= np.where(here, np.log10(counts + STRENGTH), 0.0)[tokens.codes]
-                mine = np.flatnonzero(part.value.holds(home))
-                prior = STRENGTH * (counts[tokens.codes[mine]] + 1) / outcomes
-                terms[mine] += np.log10(part.value.count(pairs[mine], home[mine]) + prior)
-            yield _batch({"doc_id": batch.column("doc_id"), "print": batch.column("print"), "score": tokens.sums(terms)})
-
-    key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, print bigint"
-    scores = stored(texts.mapInArrow(score, f"{key}, score double"), "ngram-scores")
-    for part in parts:
-        part.destroy()
-    return scores
+    return pa.table({
+        "doc_id": texts.column("doc_id"),
+        "n_tokens": texts.column("n_tokens"),
+        "n_known": known.astype(np.int64),
+        "logs": logs.astype(np.float64),
+        "score": score.astype(np.float64),
+    })
 
 
 def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -339,18 +328,100 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     ignored.
     """
     prepare_text_session(documents.sparkSession)
-    texts = documents.select("doc_id", F.xxhash64("text").alias("print"), "text")
-    parts = _word_sums(texts, model).withColumn("score", F.lit(0.0))
-    for first in range(0, model.slices, SLICES_PER_PASS):
-        scores = _slice_scores(texts, model, range(first, min(first + SLICES_PER_PASS, model.slices)))
-        for name in ("n_tokens", "n_known", "copies"):
-            scores = scores.withColumn(name, F.lit(0))
-        parts = parts.unionByName(scores.withColumn("logs", F.lit(0.0)))
-    names = ["n_tokens", "n_known", "logs", "score"]
-    whole = parts.groupBy("doc_id", "print").agg(F.sum("copies").alias("copies"), *[F.sum(n).alias(n) for n in names])
-    # Rows that repeat a document were added up together: share the sums out again.
-    each = whole.select("doc_id", *[(F.col(n) / F.col("copies")).alias(n) for n in names], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))
-    return each.select(
-        "doc_id", F.col("n_tokens").cast("bigint"), F.col("n_known").cast("bigint"), base.alias("base_score"), "score"
+    homes, slices = model.homes, model.slices
+    outcomes = model.tokens + model.distinct + 1
+    numbered = documents.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text")
+    sums = {"doc_id": numbered.schema["doc_id"].dataType.simpleString(), "n_tokens": "bigint"}
+    sums |= {"n_known": "bigint", "logs": "double", "score": "double"}
+    # Texts of one batch are a group, named by its first number; ``row`` is the place in it.
+    grouped = {"texts": "bigint", "row": "bigint"} | sums
+    questions = {"bucket": "bigint", "rows": "binary", "pairs": "binary", "words": "binary", "priors": "binary"}
+
+    def ask(batches):
+        """The sums over each text's frequent words, and what to ask the slices.
+
+        A question holds a group's tokens of one bucket: the places of their texts, their
+        pairs, and the words if these are rare, else the priors.
+        """
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tokens = Tokens(batch.column("text"))
+            counts = homes.count(tokens.vocabulary)
+            often = counts > 0
+            priors = STRENGTH * (counts + 1) / outcomes
+            terms = np.where(often, np.log10(priors) - np.log10(counts + STRENGTH), 0.0)
+            group_id = batch.column("number")[0].as_py()
+            yield _batch({
+                "texts": pa.array(np.full(batch.num_rows, group_id)),
+                "row": np.arange(batch.num_rows),
+                "doc_id": batch.column("doc_id"),
+                "n_tokens": tokens.lengths,
+                "n_known": tokens.sums(often.astype(np.int64)[tokens.codes]),
+                "logs": tokens.sums(np.log10(counts + 1.0)[tokens.codes]),
+                "score": tokens.sums(terms[tokens.codes]),
+                "bucket": pa.nulls(batch.num_rows, pa.int64()),
+                **{name: pa.nulls(batch.num_rows, pa.binary()) for name in ("rows", "pairs", "words", "priors")},
+            })
+            words, pairs, often = tokens.vocabulary[tokens.codes], tokens.pairs(), often[tokens.codes]
+            group = 2 * homes.of(np.where(often, pairs, words)) + often
+            order = np.argsort(group, kind="stable")
+            group = group[order]
+            first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            spans = list(zip(first.tolist(), [*first[1:].tolist(), len(group)], (group[first] & 1).tolist()))
+            rows = np.repeat(np.arange(batch.num_rows, dtype=np.uint16), tokens.lengths)[order]
+            pairs, words = pairs[order].astype(np.uint32), words[order]
+            priors = priors.astype(np.float16)[tokens.codes][order]
+            n = len(spans)
+            yield _batch({
+                "texts": pa.array(np.full(n, group_id)),
+                "row": pa.nulls(n, pa.int64()),
+                "doc_id": pa.nulls(n, batch.column("doc_id").type),
+                **{name: pa.nulls(n, pa.int64()) for name in ("n_tokens", "n_known")},
+                **{name: pa.nulls(n, pa.float64()) for name in ("logs", "score")},
+                "bucket": group[first] >> 1,
+                "rows": [rows[a:b].tobytes() for a, b, _ in spans],
+                "pairs": [pairs[a:b].tobytes() for a, b, _ in spans],
+                "words": [b"" if known else words[a:b].tobytes() for a, b, known in spans],
+                "priors": [priors[a:b].tobytes() if known else b"" for a, b, known in spans],
+            })
+
+    def answer(batches):
+        """Pass the texts' sums on and answer the questions; the slice's buckets come first."""
+        held, part = {}, None
+        for batch in batches:
+            for row in batch.filter(pc.is_valid(batch.column("bits"))).to_pylist():
+                held[row["bucket"]] = row["bits"], row["words"], row["counts"]
+            texts = batch.filter(pc.is_valid(batch.column("n_tokens"))).select(list(grouped))
+            yield _batch({**dict(zip(grouped, texts.columns)), "added": pa.nulls(texts.num_rows, pa.binary())})
+            asked = batch.filter(pc.is_valid(batch.column("pairs")))
+            if not asked.num_rows:
+                continue
+            if part is None:
+                number = asked.column("slice")[0].as_py()
+                first, last = (-(-homes.buckets * n // slices) for n in (number, number + 1))
+                parts = [held.pop(b, (b"", b"", b"")) for b in range(first, last)]
+                part = Slice(first, [bits for bits, _, _ in parts])
+                # Buckets follow the order of the hashes, so all words are sorted.
+                words = np.frombuffer(b"".join(w for _, w, _ in parts), dtype=np.uint64)
+                counts = np.frombuffer(b"".join(c for _, _, c in parts), dtype=np.int64)
+            ends = np.cumsum(pc.binary_length(asked.column("pairs")).to_numpy() // 4, dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // TOKENS_AT_ONCE)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), asked.num_rows]):
+                groups, added = _look_up(asked.slice(start, end - start), part, words, counts, outcomes)
+                nothing = {name: pa.nulls(len(groups), texts.column(name).type) for name in grouped}
+                yield _batch({**nothing, "texts": groups, "added": added})
+
+    def declared(columns: dict) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+    asked = numbered.mapInArrow(ask, declared(grouped | questions))
+    together = asked.withColumn("bucket", F.coalesce("bucket", F.col("texts") % homes.buckets)).unionByName(
+        model.buckets.withColumn("texts", F.lit(-1).cast("bigint")), allowMissingColumns=True
     )
+    together = together.withColumn("slice", F.expr(f"cast(bucket * {slices} div {homes.buckets} as int)"))
+    parts = together.repartitionById(slices, F.col("slice")).sortWithinPartitions("texts")
+    parts = parts.mapInArrow(answer, declared(grouped | {"added": "binary"}))
+    whole = parts.groupBy("texts").applyInArrow(_add_up, declared(sums))
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(outcomes)))
+    return whole.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")

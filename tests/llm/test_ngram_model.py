@@ -45,15 +45,14 @@ def expected(texts, learned):
     for text in texts:
         found = tokens(text)
         base = [(counts[t] + 1) / outcomes for t in found]
-        seen = [pairs[pair] if pairs[pair] > 1 else 0 for pair in zip([None, *found], found)]
+        seen = [pairs[pair] for pair in zip([None, *found], found)]
         smooth = [(c + strength * b) / (counts[u] + strength) for c, b, u in zip(seen, base, [None, *found])]
         rows.append((len(found), sum(t in counts for t in found), sum(map(math.log10, base)), sum(map(math.log10, smooth))))
     return rows
 
 
 @pytest.mark.parametrize("limits", [{}, {"frequent": 20, "bucket_bytes": 900, "slice_bytes": 700}, {"frequent": 1}])
-def test_scores_are_near_those_of_exact_counts(spark, monkeypatch, limits):
-    monkeypatch.setattr(ngram_model, "SLICES_PER_PASS", 2)
+def test_scores_are_near_those_of_exact_counts(spark, limits):
     learned, texts = made_up_texts(1), made_up_texts(2) + ["unseen words only"]
     schema = "doc_id int, text string, score string"
     model = ngram_model.learn_ngrams(spark.createDataFrame([(n, t, "") for n, t in enumerate(learned)], schema).repartition(4), **limits)
@@ -73,14 +72,15 @@ def test_scores_are_near_those_of_exact_counts(spark, monkeypatch, limits):
 
 def test_small_counts_are_kept_exactly():
     hashes = np.random.default_rng(1).integers(0, 2**63, 40_000).astype(np.uint64)
-    counts = np.random.default_rng(2).choice([2, 3, 4, 5, 1000], 20_000)
+    counts = np.random.default_rng(2).choice([1, 2, 3, 4, 5, 1000], 20_000)
     filter_ = ngram_model.Slice(7, [ngram_model.make_filter(hashes[:20_000], counts)])
     found = filter_.count(hashes, np.full(len(hashes), 7))
     assert (found[:20_000] >= 0.7 * counts).all()
     small = counts < 5
     assert (found[:20_000][small] == counts[small]).mean() > 0.95
     assert (found[20_000:] == 0).mean() > 0.95
-    assert ngram_model.make_filter(hashes[:9], np.ones(9)) == b""
+    once = ngram_model.Slice(0, [ngram_model.make_filter(hashes[:9], np.ones(9))])
+    assert (once.count(hashes[:9], np.zeros(9, dtype=np.int64)) == 1).all()
 
 
 def test_different_words_have_different_hashes():
