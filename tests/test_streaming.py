@@ -75,6 +75,23 @@ def test_snapshot_job_restart_keeps_pinned_seed(spark, scratch):
     assert republished == 6
 
 
+def test_each_payload_is_decoded_once(spark, scratch):
+    paths = StreamPaths(scratch)
+    topic = f"{scratch}/topic"
+    # Made-up payloads that don't decode; each delivery of one is kept.
+    bad = spark.createDataFrame([("m7", T0, "sub", {}, '{"uid":"b"')] * 2, MESSAGES)
+    messages = _messages(spark, BATCH_1 + BATCH_2).unionByName(bad)
+    publish_segments(messages, topic, 1)
+    query = jobs.start_decoded_table(jobs.decoded_stream(spark, topic), paths)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 9
+    rows = spark.read.schema(jobs.DECODED_SCHEMA).parquet(paths.decoded).collect()
+    assert sorted(row.message_id for row in rows) == ["m1", "m2", "m3", "m4", "m5", "m6", "m7", "m7"]
+    assert {(row.uid, row.price, row.value, row.reason) for row in rows if row.message_id == "m7"} == {
+        (None, None, '{"uid":"b"', "malformed")
+    }
+
+
 def test_lookup_job_seeds_from_upserted_table(spark, scratch):
     paths = StreamPaths(scratch)
     topic = f"{scratch}/topic"
