@@ -57,9 +57,10 @@ class PieceCodec:
         self.scores = {piece: self.model.get_score(n) for piece, n in usable.items()}
         self.automaton = ahocorasick.Automaton()
         for piece, number in usable.items():
-            self.automaton.add_word(piece, (len(piece), number))
+            self.automaton.add_word(piece, (len(piece), number, number * len(self.pieces)))
         self.automaton.make_automaton()
         self.apart: dict[int, bool] = {}
+        self.growth: dict[int, tuple[list, list] | None] = {}
         # Where no piece reaches from one word into the next, a text's path is
         # made of its words' paths, and each distinct word needs only one.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in usable)
@@ -74,64 +75,96 @@ class PieceCodec:
         """
         text = SEPARATOR.join(texts)
         # The last piece of the text up to each position; None after a separator
-        # or a character without a piece, which never merge.
+        # or a character without a piece, which never merge. The spare place at the
+        # end is what comes before the text.
         last = [None] * (len(text) + 1)
-        apart, size = self.apart, len(self.pieces)
+        apart = self.apart
         for end, piece in self.automaton.iter(text):
-            if last[end + 1] is None:
-                before = last[end + 1 - piece[0]]
+            if last[end] is None:
+                before = last[end - piece[0]]
                 if before is not None:
-                    pair = before[1] * size + piece[1]
+                    pair = before[2] + piece[1]
                     stays = apart.get(pair)
                     if stays is None:
                         stays = apart[pair] = self._stay_apart(before[1], piece[1])
                     if not stays:
                         continue
-                last[end + 1] = piece
+                last[end] = piece
         if len(apart) > REMEMBERED_PAIRS:
             apart.clear()
-        paths, path, at = [], [], len(text)
-        while at:
+        paths, path, at = [], [], len(text) - 1
+        while at >= 0:
             piece = last[at]
             if piece is not None:
                 path.append(piece[1])
                 at -= piece[0]
                 continue
-            at -= 1
             if text[at] == SEPARATOR:
                 paths.append(array("i", reversed(path)).tobytes())
                 path = []
             else:
                 path.extend(self.bytes_from + b for b in reversed(text[at].encode()))
+            at -= 1
         paths.append(array("i", reversed(path)).tobytes())
         paths.reverse()
         return paths
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the text of two pieces yields these two again."""
-        left, right = self.pieces[left], self.pieces[right]
-        scores = self.scores
-        if left + right in scores:
-            return False
-        parts = [*left, *right]
+    def _growth(self, number: int) -> tuple[list, list] | None:
+        """How the first and the last part of a piece grow while its text is merged.
+
+        For each part that comes up there, in order: the part, and the lowest score
+        among the merges from its appearance until it is merged itself. None if
+        merging the text doesn't yield the piece.
+        """
+        scores, parts = self.scores, [*self.pieces[number]]
         merges = [scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        border = len(left) - 1
+        firsts, lasts = [], []
+        low_first = low_last = -NEVER
         while merges:
             # Of equal scores, the leftmost pair is merged.
             best = max(merges)
             if best == NEVER:
-                break
+                return None
             at = merges.index(best)
-            if at == border:
-                return False
-            border -= at < border
+            low_first, low_last = min(low_first, best), min(low_last, best)
+            if at == 0:
+                firsts.append((parts[0], low_first))
+                low_first = -NEVER
+            if at == len(merges) - 1:
+                lasts.append((parts[-1], low_last))
+                low_last = -NEVER
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del merges[at]
             if at:
                 merges[at - 1] = scores.get(parts[at - 1] + parts[at], NEVER)
             if at < len(merges):
                 merges[at] = scores.get(parts[at] + parts[at + 1], NEVER)
-        return len(parts) == 2
+        return [*firsts, (parts[0], NEVER)], [*lasts, (parts[0], NEVER)]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces yields these two again.
+
+        Each side merges by itself until a merge across the border has the best score.
+        """
+        for number in (left, right):
+            if number not in self.growth:
+                self.growth[number] = self._growth(number)
+        if self.growth[left] is None or self.growth[right] is None:
+            return False
+        lasts, firsts = self.growth[left][1], self.growth[right][0]
+        at_left = at_right = 0
+        while True:
+            (last, left_low), (first, right_low) = lasts[at_left], firsts[at_right]
+            across = self.scores.get(last + first, NEVER)
+            # Of equal scores, the leftmost pair is merged.
+            if across > left_low and across >= right_low:
+                return False
+            if left_low == right_low == NEVER:
+                return True
+            if left_low >= right_low:
+                at_left += 1
+            else:
+                at_right += 1
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids of a whole text as native 32-bit integers; none if it is empty."""

@@ -227,6 +227,43 @@ def test_added_tokens_are_those_of_the_library():
     assert tokenizer.encode(texts) == want
 
 
+class CountedScores(dict):
+    """Merge scores that count how often they are asked for."""
+
+    asked = 0
+
+    def get(self, *args):
+        self.asked += 1
+        return super().get(*args)
+
+
+def test_a_piece_is_merged_once_for_all_its_neighbours():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = piece_codec.PieceCodec(file.read())
+    # Made-up scores with ties; "abab" can't be reached, since "ba" merges first.
+    codec.pieces = ["a", "b", "ab", "ba", "aab", "abab", "bb"]
+    codec.scores = CountedScores(zip(codec.pieces, [0.0, 0.0, -2.0, -1.0, -2.0, -3.0, -2.0]))
+    pairs = [(left, right) for left in range(7) for right in range(7)]
+
+    def merged(text):
+        parts = [*text]
+        while True:
+            scores = [dict(codec.scores).get(a + b, -9.0) for a, b in zip(parts, parts[1:])]
+            if not scores or max(scores) == -9.0:
+                return parts
+            at = scores.index(max(scores))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    pieces = codec.pieces
+    expected = [merged(pieces[left] + pieces[right]) == [pieces[left], pieces[right]] for left, right in pairs]
+    assert [codec._stay_apart(left, right) for left, right in pairs] == expected
+    assert any(expected) and not all(expected)
+    codec.scores.asked = 0
+    codec._stay_apart(5, 5)
+    codec._stay_apart(4, 4)
+    assert codec.scores.asked <= 4
+
+
 def test_piece_ids_are_those_of_the_model():
     from sentencepiece import SentencePieceProcessor
 
